@@ -92,16 +92,16 @@ def join_within_panes(
     """
     lhs = left.select(
         F.col(left_key).alias("__k"), F.col(time).alias("__t"), F.lit(0).alias("__side"),
-        F.struct(*left_cols).alias("__row"),
+        F.struct(*left_cols).alias("__l"),
     )
     rhs = right.select(
         F.col(right_key).alias("__k"), F.col(time).alias("__t"), F.lit(1).alias("__side"),
-        F.struct(*right_cols).alias("__row"),
+        F.struct(*right_cols).alias("__r"),
     )
-    both = lhs.unionByName(rhs).where(F.col("__k").isNotNull())
+    both = lhs.unionByName(rhs, allowMissingColumns=True).where(F.col("__k").isNotNull())
     panes = assign_panes(both, ["__k"], ["__t", "__side"], size)
-    lp = panes.where(F.col("__side") == 0).select("__k", "pane", F.col("__row").alias("__l"))
-    rp = panes.where(F.col("__side") == 1).select("__k", "pane", F.col("__row").alias("__r"))
+    lp = panes.where(F.col("__side") == 0).select("__k", "pane", "__l")
+    rp = panes.where(F.col("__side") == 1).select("__k", "pane", "__r")
     return lp.join(rp, ["__k", "pane"]).select(
         F.col("__k").alias(left_key), "pane", "__l.*", "__r.*"
     )

@@ -186,3 +186,91 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def amount_summary(df: DataFrame) -> DataFrame:
     """Count of valid and quarantined rows per reason (for monitoring a load)."""
     return df.groupBy(F.coalesce("reason", F.lit("valid")).alias("status")).count()
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over views named like the tables.
+# ---------------------------------------------------------------------------
+
+_AMOUNT = "regexp_replace(replace(amount, '$', ''), '^\\s+|\\s+$', '', 'g')"
+_AMOUNT_OK = f"coalesce(regexp_full_match({_AMOUNT}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)"
+VALID_TRANSACTIONS_SQL = f"""(
+  SELECT id, first_name, last_name, email, gender, make_timestamp(time * 1000) AS time,
+         CAST({_AMOUNT} AS DOUBLE) AS amount, match, memory, received_at
+  FROM txn_records
+  WHERE time IS NOT NULL AND match IS NOT NULL AND memory IS NOT NULL AND {_AMOUNT_OK}
+)"""
+VALID_CARS_SQL = """(
+  SELECT car_id, car_model, car_make, city, make_timestamp(car_time * 1000) AS car_time,
+         cost, promo, received_at
+  FROM car_records
+  WHERE car_time IS NOT NULL AND cost IS NOT NULL AND promo IS NOT NULL
+)"""
+LOAD_TRANSACTIONS_SQL = f"SELECT * FROM {VALID_TRANSACTIONS_SQL}"
+LOAD_CARS_SQL = f"SELECT * FROM {VALID_CARS_SQL}"
+LOAD_COMMENTS_SQL = """
+SELECT id, coalesce(username, '') AS username, coalesce(comment, '') AS comment,
+       coalesce(background, '') AS background
+FROM comment_records
+"""
+QUARANTINE_TRANSACTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT id, received_at, amount,
+         CASE WHEN time IS NULL THEN 'missing_time'
+              WHEN NOT {_AMOUNT_OK} THEN 'bad_amount'
+              WHEN match IS NULL THEN 'missing_match'
+              WHEN memory IS NULL THEN 'missing_memory' END AS reason
+  FROM txn_records
+) WHERE reason IS NOT NULL
+"""
+QUARANTINE_CARS_SQL = """
+SELECT * FROM (
+  SELECT car_id, received_at,
+         CASE WHEN car_time IS NULL THEN 'missing_car_time'
+              WHEN cost IS NULL THEN 'missing_cost'
+              WHEN promo IS NULL THEN 'missing_promo' END AS reason
+  FROM car_records
+) WHERE reason IS NOT NULL
+"""
+CLEAN_CURRENCY_SQL = f"""
+SELECT id, received_at, amount, CASE WHEN {_AMOUNT_OK} THEN CAST({_AMOUNT} AS DOUBLE) END AS amount_value
+FROM txn_records
+"""
+FILTER_DIMENSION_SQL = "SELECT * FROM txn_records WHERE regexp_matches(first_name, 'z')"
+SUM_COLUMNS_SQL = f"""
+SELECT id, first_name, last_name, email, gender, time, received_at, 0.0 + match + amount + memory AS total
+FROM {VALID_TRANSACTIONS_SQL}
+"""
+DIVIDE_COLUMN_SQL = f"""
+SELECT id, first_name, last_name, email, gender, time, amount / 1000.0 AS amount, match, memory, received_at
+FROM {VALID_TRANSACTIONS_SQL}
+"""
+DERIVE_ACTIVITY_COLUMNS_SQL = f"""
+SELECT id, first_name, time, amount, match, memory, received_at, correlation, memory_match,
+       0.0 + memory_match + correlation AS activity
+FROM (SELECT *, 0.0 + match + amount + memory AS correlation, 0.0 + match + memory AS memory_match
+      FROM {VALID_TRANSACTIONS_SQL})
+"""
+JOIN_TRANSACTIONS_CARS_SQL = f"""
+SELECT t.id, t.first_name, t.last_name, t.email, t.gender, t.time, t.amount, t.match, t.memory,
+       c.car_id, c.car_model, c.car_make, c.city, c.car_time, c.cost, c.promo, c.received_at
+FROM {VALID_TRANSACTIONS_SQL} t JOIN {VALID_CARS_SQL} c ON t.id = c.car_id
+"""
+JOIN_TRANSACTIONS_CARS_OUTER_SQL = f"""
+SELECT t.id, t.first_name, t.last_name, t.email, t.gender, t.time, t.amount, t.match, t.memory,
+       c.car_id, c.car_model, c.car_make, c.city, c.car_time, c.cost, c.promo,
+       CASE WHEN c.car_id IS NOT NULL THEN c.received_at ELSE t.received_at END AS received_at
+FROM {VALID_TRANSACTIONS_SQL} t FULL OUTER JOIN {VALID_CARS_SQL} c ON t.id = c.car_id
+"""
+TRANSACTIONS_LATEST_BY_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC) AS rn FROM txn_records
+) WHERE rn = 1
+"""
+CARS_LATEST_BY_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY received_at DESC) AS rn FROM car_records
+) WHERE rn = 1
+"""
+DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txn_records"
+FIRST_N_RECORDS_SQL = "SELECT * FROM txn_records ORDER BY received_at, id LIMIT 20"

@@ -300,3 +300,79 @@ def filter_comments_regex(spark: SparkSession, folder: str) -> DataFrame:
 
     comments = read_table(spark, folder, "comment_records")
     return comments.where(find("comment", "eat"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over views named like the tables; the
+# tests compare the jobs with them.
+# ---------------------------------------------------------------------------
+
+_SPLIT = "list_filter(regexp_split_to_array(text, '[^A-Za-z0-9_]+'), lambda x: x <> '')"
+_TOKENS = f"(SELECT line_id, file_name, unnest({_SPLIT}) AS token FROM text_lines)"
+_STRIP = "regexp_replace({}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_DICTIONARY = f"""(
+  SELECT line_no, line,
+         len(list_filter(f[2:], lambda x: x <> '')) > 0 AS valid,
+         {_STRIP.format("f[1]")} AS pk,
+         {_STRIP.format("f[2]")} AS att
+  FROM (SELECT line_no, line, string_split(upper(line), ',') AS f FROM lexicon_lines)
+)"""
+_ENTRIES = f"(SELECT line_no, pk, att FROM {_DICTIONARY} WHERE valid)"
+_SHIFTED = "replace(replace(replace(upper(token), 'A', 'I'), 'D', 'O'), 'T', 'U')"
+
+
+def _top(words_sql: str, k: int = 10) -> str:
+    return f"(SELECT word AS pk, count(*) AS hits FROM {words_sql} GROUP BY word ORDER BY hits DESC, pk LIMIT {k})"
+
+
+_JOB1_WORDS = f"(SELECT {_SHIFTED} AS word FROM {_TOKENS} WHERE regexp_full_match({_SHIFTED}, '.*I.*'))"
+_JOB2_WORDS = f"(SELECT lower(token) AS word FROM {_TOKENS} WHERE regexp_full_match(lower(token), '.*eat.*'))"
+_JOB3_WORDS = f"(SELECT upper(token) AS word FROM {_TOKENS} WHERE regexp_full_match(upper(token), '.*PAIN.*'))"
+
+TOKENIZE_LINES_SQL = f"""
+SELECT line_id, CAST(unnest(generate_series(1, len(t))) AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT line_id, {_SPLIT} AS t FROM text_lines)
+"""
+WORD_COUNTS_SQL = f"SELECT token AS pk, count(*) AS hits FROM {_TOKENS} GROUP BY token"
+WORD_COUNTS_PER_FILE_SQL = f"SELECT file_name, token AS pk, count(*) AS hits FROM {_TOKENS} GROUP BY file_name, token"
+TOP_K_WORDS_SQL = f"{WORD_COUNTS_SQL} ORDER BY hits DESC, pk LIMIT 10"
+BOTTOM_K_WORDS_SQL = f"{WORD_COUNTS_SQL} ORDER BY hits ASC, pk LIMIT 10"
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_name, CAST(rn AS INTEGER) AS rank, pk, hits FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY hits DESC, pk) AS rn
+  FROM (SELECT file_name, upper(token) AS pk, count(*) AS hits FROM {_TOKENS} GROUP BY 1, 2)
+) WHERE rn <= 10
+"""
+WORD_JOB_SHIFTED_INNER_SQL = f"SELECT t.pk, t.hits, d.att FROM {_top(_JOB1_WORDS)} t JOIN {_ENTRIES} d ON t.pk = d.pk"
+WORD_JOB_LOWER_PLAIN_SQL = f"SELECT pk, hits FROM {_top(_JOB2_WORDS)}"
+WORD_JOB_UPPER_OUTER_SQL = f"""
+SELECT coalesce(t.pk, d.pk) AS pk, coalesce(t.hits, -1) AS hits, coalesce(d.att, 'null') AS att
+FROM {_top(_JOB3_WORDS)} t FULL OUTER JOIN {_ENTRIES} d ON t.pk = d.pk
+"""
+RANK_WORDS_MULTI_SQL = f"""
+SELECT 'job1' AS job, pk, hits, att FROM ({WORD_JOB_SHIFTED_INNER_SQL})
+UNION ALL SELECT 'job2', pk, hits, CAST(NULL AS VARCHAR) FROM ({WORD_JOB_LOWER_PLAIN_SQL})
+UNION ALL SELECT 'job3', pk, hits, att FROM ({WORD_JOB_UPPER_OUTER_SQL})
+"""
+LOAD_DICTIONARY_SQL = f"SELECT line_no, pk, att FROM {_ENTRIES}"
+DICTIONARY_REJECTS_SQL = f"SELECT line_no, line FROM {_DICTIONARY} WHERE NOT valid"
+DICTIONARY_CONFLICTS_SQL = f"""
+SELECT pk, count(*) AS n_lines, count(DISTINCT att) AS n_values FROM {_ENTRIES}
+GROUP BY pk HAVING count(*) >= 2
+"""
+DICTIONARY_COVERAGE_SQL = f"""
+SELECT d.line_no, d.pk, d.att, coalesce(c.hits, 0) AS hits
+FROM {_ENTRIES} d LEFT JOIN (SELECT upper(token) AS pk, count(*) AS hits FROM {_TOKENS} GROUP BY 1) c
+ON d.pk = c.pk
+"""
+DICTIONARY_LOOKUP_ALL_WORDS_SQL = f"""
+SELECT c.pk, c.hits, d.att
+FROM (SELECT word AS pk, count(*) AS hits FROM {_JOB1_WORDS} GROUP BY word) c JOIN {_ENTRIES} d ON c.pk = d.pk
+"""
+COMMENT_WORD_RANKING_SQL = """
+SELECT lower(token) AS pk, count(*) AS hits
+FROM (SELECT unnest(list_filter(regexp_split_to_array(comment, '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS token
+      FROM comment_records WHERE comment IS NOT NULL)
+GROUP BY 1 ORDER BY hits DESC, pk LIMIT 10
+"""
+FILTER_COMMENTS_REGEX_SQL = "SELECT * FROM comment_records WHERE regexp_matches(comment, 'eat')"
