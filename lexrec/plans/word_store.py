@@ -25,9 +25,12 @@ _LOG = StructType([StructField("batch_id", StringType()), StructField("version",
 class WordCountStore:
     """Word counts ``pk, hits`` over every merged batch of lines."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, steps=(), pattern: str | None = None):
+        """``steps`` and ``pattern`` select and transform the counted words, as in a word job."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.steps = tuple(steps)
+        self.pattern = pattern
 
     def _committed(self) -> tuple[int, set[str]]:
         try:
@@ -43,7 +46,7 @@ class WordCountStore:
         version, merged = self._committed()
         if batch_id in merged:
             return False
-        counts = count_words(words(lines, text=text))
+        counts = count_words(words(lines, text=text, steps=self.steps, pattern=self.pattern))
         if version > 0:
             stored = self.spark.read.parquet(f"{self.path}/v={version}")
             counts = stored.unionByName(counts).groupBy("pk").agg(F.sum("hits").alias("hits"))

@@ -203,3 +203,19 @@ def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows of 5 consecutive transactions across all accounts from the transaction
     stream, with the sum of memory: ``window, n_records, memory``."""
     return run_window_stream(spark, table_path(folder, "txn_records"), work_dir(spark, "stream_windows"))
+
+
+# ---------------------------------------------------------------------------
+# Final results stated in DuckDB SQL over views named like the tables.
+# ---------------------------------------------------------------------------
+
+STREAM_FINAL_FLUSH_SQL = """
+SELECT email, (count(*) - 1) // 10 AS pane, count(*) % 10 AS n_records
+FROM txn_records WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) % 10 <> 0
+"""
+STREAM_COUNT_WINDOWS_SQL = """
+SELECT (rn - 1) // 5 AS "window", count(*) AS n_records, sum(memory) AS memory
+FROM (SELECT memory, row_number() OVER (ORDER BY received_at, id) AS rn FROM txn_records)
+GROUP BY 1
+"""
