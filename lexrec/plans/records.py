@@ -183,9 +183,12 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_rows(_txn(spark, folder))
 
 
-def amount_summary(df: DataFrame) -> DataFrame:
-    """Count of valid and quarantined rows per reason (for monitoring a load)."""
-    return df.groupBy(F.coalesce("reason", F.lit("valid")).alias("status")).count()
+def transaction_load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the transaction feed per validation status (``valid`` or the first
+    failed check), for monitoring a load: ``status, n_rows``."""
+    raw = _txn(spark, folder)
+    status = F.coalesce(validate.transaction_reason(raw), F.lit("valid"))
+    return raw.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -274,3 +277,11 @@ SELECT * EXCLUDE (rn) FROM (
 """
 DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txn_records"
 FIRST_N_RECORDS_SQL = "SELECT * FROM txn_records ORDER BY received_at, id LIMIT 20"
+TRANSACTION_LOAD_STATUS_SQL = f"""
+SELECT coalesce(CASE WHEN time IS NULL THEN 'missing_time'
+                     WHEN NOT {_AMOUNT_OK} THEN 'bad_amount'
+                     WHEN match IS NULL THEN 'missing_match'
+                     WHEN memory IS NULL THEN 'missing_memory' END, 'valid') AS status,
+       count(*) AS n_rows
+FROM txn_records GROUP BY 1
+"""
