@@ -7,14 +7,15 @@ instead:
 
 1. range-partitions and sorts by ``(key..., order...)``, so a hot key is split
    across many tasks by its order values;
-2. counts rows per (task partition, key) -- one small row per key and task;
+2. checkpoints those rows with their partition and position, then counts rows
+   per (task partition, key) -- one small row per key and task;
 3. turns those counts into per-key offsets with a window over that small table;
 4. joins the offsets back on (partition, key) and adds the row's position
    inside its partition (from ``monotonically_increasing_id``).
 
-The sorted data is shuffled once; the join reuses that exchange. The offsets
-table holds at most one row per key and partition; for the global numbering it
-holds one row per partition.
+The data is sorted once. The offsets table holds at most one row per key and
+partition; for the global numbering it holds one row per partition, and the
+join back is a broadcast of that bounded table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexrec.session import ensure_checkpoint_dir
+
 
 def number_rows(
     df: DataFrame, order: list[str], by: list[str] | tuple[str, ...] = (), rank: str = "rank"
@@ -33,10 +36,15 @@ def number_rows(
     """
     by = list(by)
     keys = [*by, *order]
+    # The sorted, indexed rows are checkpointed to the shared checkpoint folder:
+    # both the offsets and the join read the same positions, the sort runs once,
+    # and a lost executor cannot renumber rows.
+    ensure_checkpoint_dir(df.sparkSession)
     s = (
         df.orderBy(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     stats = s.groupBy("__pid", *by).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")

@@ -124,33 +124,41 @@ def rank_words_multi(lines: DataFrame, lexicon: DataFrame, jobs: tuple[WordJob,
         .where(F.col("rn") <= k_of_job)
         .select("job", "pk", "hits")
     )
+    # One join for every mode, so the ranked rows are computed once: the
+    # dictionary is repeated once per job that uses it (a generator, not a
+    # cross join), fully outer-joined on (job, pk), and each row is then kept
+    # or filled by its job's mode.
     entries = dictionary.entries(lexicon)
-    by_mode = {mode: [j.name for j in jobs if j.join == mode] for mode in ("none", "inner", "outer")}
-    parts = []
-    if by_mode["none"]:
-        parts.append(
-            ranked.where(F.col("job").isin(by_mode["none"])).select(
-                "job", "pk", "hits", F.lit(None).cast("string").alias("att")
-            )
-        )
-    if by_mode["inner"]:
-        top = ranked.where(F.col("job").isin(by_mode["inner"]))
-        parts.append(F.broadcast(top).join(entries, "pk").select("job", "pk", "hits", "att"))
-    if by_mode["outer"]:
-        top = ranked.where(F.col("job").isin(by_mode["outer"]))
+    dict_jobs = [j.name for j in jobs if j.join != "none"]
+    mode = reduce(
+        lambda acc, job: acc.when(F.col("job") == job.name, F.lit(job.join)),
+        jobs[1:],
+        F.when(F.col("job") == jobs[0].name, F.lit(jobs[0].join)),
+    )
+    if dict_jobs:
         per_job_entries = entries.select(
-            F.explode(F.array(*[F.lit(n) for n in by_mode["outer"]])).alias("job"), "pk", "att"
+            F.explode(F.array(*[F.lit(n) for n in dict_jobs])).alias("job"), "pk", "att"
         )
-        joined = top.join(per_job_entries, ["job", "pk"], "full")
-        parts.append(
-            joined.select(
-                "job",
-                "pk",
-                F.coalesce(F.col("hits"), F.lit(-1).cast("long")).alias("hits"),
-                F.coalesce(F.col("att"), F.lit("null")).alias("att"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        joined = ranked.join(per_job_entries, ["job", "pk"], "full")
+    else:
+        joined = ranked.withColumn("att", F.lit(None).cast("string"))
+    joined = joined.withColumn("__mode", mode)
+    keep = (
+        (F.col("__mode") == "outer")
+        | ((F.col("__mode") == "inner") & F.col("hits").isNotNull() & F.col("att").isNotNull())
+        | ((F.col("__mode") == "none") & F.col("hits").isNotNull())
+    )
+    return joined.where(keep).select(
+        "job",
+        "pk",
+        F.when(F.col("__mode") == "outer", F.coalesce(F.col("hits"), F.lit(-1).cast("long")))
+        .otherwise(F.col("hits"))
+        .alias("hits"),
+        F.when(F.col("__mode") == "outer", F.coalesce(F.col("att"), F.lit("null")))
+        .when(F.col("__mode") == "inner", F.col("att"))
+        .otherwise(F.lit(None).cast("string"))
+        .alias("att"),
+    )
 
 
 # ---------------------------------------------------------------------------

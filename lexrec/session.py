@@ -62,3 +62,14 @@ def local_session(app: str = "lexrec", cores: str = "*", checkpoint_dir: str | N
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the checkpoint root; returns the root."""
+    root = checkpoint_root(spark)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+    return root
