@@ -1,36 +1,28 @@
-"""Count panes and count windows on streams.
-
-Per-key panes use ``applyInPandasWithState``: the state of a key is its open
-pane (number, row count, earliest and latest arrival), never its rows, so it
-stays a few numbers per key. Rows of a key inside one micro-batch are ordered
-by (received_at, id); across micro-batches the order is arrival order. Panes
-are emitted as soon as they hold ``size`` rows; the partial pane of every key
-is released by an event-time timeout once an end-of-input marker has moved
-the watermark (see ``streaming.sources``).
-
-Windows across keys are cut in ``foreachBatch``: each micro-batch is numbered
-in arrival order (with the skew-safe numbering of ``operators.panes``) from
-the running offset stored by the previous batch, and per-window partial sums
-are written by batch id. A replayed batch rewrites the same files, so restarts
-neither lose nor double-count rows.
+"""Count panes and count windows on streams, cut in ``foreachBatch``.
+
+Per-key panes: each micro-batch numbers its rows per key in arrival order with
+the skew-safe numbering of ``operators.panes`` (a hot key is spread over many
+tasks), continuing from the open pane stored by the previous batch (one small
+row per key: pane number, rows so far, earliest and latest arrival). Panes that
+reach ``size`` rows are written at once; the others become the next open-pane
+table. When an end-of-input marker arrives, the open panes are written as
+flushed panes. Everything stays in the JVM; outputs and state are written by
+batch id, so a micro-batch replayed after a restart rewrites the same files.
+
+Windows across keys follow the same pattern with a running row offset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexrec.operators.panes import number_rows
 from lexrec.session import work_dir
 from lexrec.sources.tables import TXN_RECORDS, table_path
 from lexrec.streaming.sources import (
     END,
-    FLUSH_AT_MS,
+    latest_version,
     mark_end_of_input,
     prepare_marker_folder,
     run_available,
@@ -38,100 +30,90 @@ from lexrec.streaming.sources import (
     with_end_marker,
 )
 
-PANE_OUTPUT = (
-    "email string, pane long, n_records long, first_received_at timestamp, "
-    "last_received_at timestamp, flushed boolean"
-)
-PANE_STATE = "pane long, n long, first long, last long"
+PANE_COLUMNS = ["pane", "n_records", "first_received_at", "last_received_at"]
 
 
-def pane_counter(size: int, end: str = END, flush_at_ms: int = FLUSH_AT_MS):
-    """State function counting each key's rows into panes of ``size``.
+class PaneCutter:
+    """``foreachBatch`` function cutting each key's rows into panes of ``size``."""
 
-    It is self-contained (Python workers need nothing but pandas and numpy).
-    """
+    def __init__(self, spark: SparkSession, out: str, key: str, size: int, order=("received_at", "id"), time="received_at"):
+        self.spark = spark
+        self.out = out
+        self.key = key
+        self.size = size
+        self.order = list(order)
+        self.time = time
 
-    def pane_row(key, pane, n, first, last, flushed) -> dict:
-        return {
-            "email": key,
-            "pane": int(pane),
-            "n_records": int(n),
-            "first_received_at": pd.Timestamp(int(first), unit="us"),
-            "last_received_at": pd.Timestamp(int(last), unit="us"),
-            "flushed": flushed,
-        }
-
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        email = key[0]
-        if state.hasTimedOut:
-            pane, n, first, last = state.get
-            state.remove()
-            if n > 0:
-                yield pd.DataFrame([pane_row(email, pane, n, first, last, True)])
-            return
-        frames = [b[~b[end].astype(bool)] for b in batches]
-        if email is None:
-            return
-        rows = pd.concat(frames).sort_values(["received_at", "id"], kind="stable")
-        pane, n, first, last = state.get if state.exists else (0, 0, 0, 0)
-        times = rows["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
-        panes = pane + (n + np.arange(len(times))) // size
-        out = []
-        new_state = (pane, n, first, last)
-        for g in np.unique(panes):
-            sel = times[panes == g]
-            cnt, lo, hi = len(sel), int(sel.min()), int(sel.max())
-            if g == pane and n > 0:
-                cnt, lo, hi = cnt + n, min(lo, first), max(hi, last)
-            if cnt == size:
-                out.append(pane_row(email, g, cnt, lo, hi, False))
-                new_state = (int(g) + 1, 0, 0, 0)
-            else:
-                new_state = (int(g), cnt, lo, hi)
-        state.update(new_state)
-        state.setTimeoutTimestamp(flush_at_ms)
-        if out:
-            yield pd.DataFrame(out)
-
-    return count
-
-
-def pane_stream(spark: SparkSession, txn: DataFrame, marker_folder: str, size: int) -> DataFrame:
-    """Streaming panes of ``size`` transactions per e-mail, with ``flushed`` marking
-    the partial panes released at end of input."""
-    keyed = with_end_marker(txn.select("email", "received_at", "id"), spark, marker_folder)
-    keyed = keyed.where(F.col("email").isNotNull() | F.col(END))
-    return keyed.groupBy("email").applyInPandasWithState(
-        pane_counter(size), PANE_OUTPUT, PANE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    def open_panes(self, before: int) -> DataFrame:
+        prev = latest_version(self.spark, f"{self.out}/open", before)
+        if prev is None:
+            schema = f"{self.key} string, pane long, n_records long, first_received_at timestamp, last_received_at timestamp"
+            return self.spark.createDataFrame([], schema)
+        return prev
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        k, size = self.key, self.size
+        ended = batch.where(F.col(END)).limit(1).count() > 0
+        rows = batch.where(~F.col(END) & F.col(k).isNotNull()).select(k, *self.order)
+        prev = self.open_panes(batch_id)
+        numbered = number_rows(rows, self.order, [k], rank="__r")
+        # One row per key with an open pane; a hot key's many rows meet a single
+        # state row, which AQE's skew handling splits like any skewed join.
+        base = numbered.join(
+            prev.select(k, F.col("pane").alias("__p0"), F.col("n_records").alias("__n0")), k, "left"
+        )
+        pane = F.coalesce("__p0", F.lit(0)) + F.floor(
+            (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / size
+        ).cast("long")
+        new = base.groupBy(k, pane.alias("pane")).agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.min(self.time).alias("first_received_at"),
+            F.max(self.time).alias("last_received_at"),
+        )
+        panes = new.unionByName(prev).groupBy(k, "pane").agg(
+            F.sum("n_records").alias("n_records"),
+            F.min("first_received_at").alias("first_received_at"),
+            F.max("last_received_at").alias("last_received_at"),
+        )
+        staged = f"{self.out}/staged/batch={batch_id}"
+        panes.write.mode("overwrite").parquet(staged)
+        panes = self.spark.read.parquet(staged)
+        full = F.col("n_records") == size
+        emitted = panes.where(F.lit(True) if ended else full).withColumn("flushed", ~full)
+        emitted.write.mode("overwrite").parquet(f"{self.out}/panes/batch={batch_id}")
+        still_open = panes.where(F.lit(False) if ended else ~full)
+        still_open.write.mode("overwrite").parquet(f"{self.out}/open/batch={batch_id}")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/panes").drop("batch")
 
-def run_pane_stream(spark: SparkSession, source: str, out: str, size: int = 10, end_of_input: bool = True) -> DataFrame:
-    """Process the transactions available under ``source``; with ``end_of_input``,
-    then mark the end and flush. Returns the pane table at ``out/panes``."""
+
+def run_pane_stream(
+    spark: SparkSession, source: str, out: str, size: int = 10, end_of_input: bool = True, key: str = "email"
+) -> DataFrame:
+    """Cut the transactions available under ``source`` into panes of ``size`` per ``key``;
+    with ``end_of_input``, then mark the end so that open panes are flushed. Returns
+    every pane written so far, with ``flushed`` marking those the end released."""
     prepare_marker_folder(spark, f"{out}/markers")
+    cutter = PaneCutter(spark, out, key, size)
 
     def start():
-        panes = pane_stream(spark, stream_table(spark, source, TXN_RECORDS), f"{out}/markers", size)
-        writer = (
-            panes.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/_checkpoint")
-            .option("path", f"{out}/panes")
-        )
-        run_available(writer)
+        txn = stream_table(spark, source, TXN_RECORDS).select(key, "received_at", "id")
+        rows = with_end_marker(txn, spark, f"{out}/markers", watermark=False)
+        run_available(rows.writeStream.foreachBatch(cutter).option("checkpointLocation", f"{out}/_checkpoint"))
 
     start()
     if end_of_input:
         mark_end_of_input(spark, f"{out}/markers")
         start()
-    return spark.read.schema(PANE_OUTPUT).parquet(f"{out}/panes")
+    return cutter.result()
 
 
 def stream_count_panes(spark: SparkSession, folder: str) -> DataFrame:
     """Panes of 10 transactions per account from the transaction stream, partial panes
     flushed at end of input: ``email, pane, n_records, first_received_at, last_received_at``."""
     panes = run_pane_stream(spark, table_path(folder, "txn_records"), work_dir(spark, "stream_panes"))
-    return panes.drop("flushed")
+    return panes.select("email", *PANE_COLUMNS)
 
 
 def stream_final_flush(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,10 +122,6 @@ def stream_final_flush(spark: SparkSession, folder: str) -> DataFrame:
     return panes.where("flushed").select("email", "pane", "n_records")
 
 
-# ---------------------------------------------------------------------------
-# Windows across keys.
-# ---------------------------------------------------------------------------
-
 class WindowCutter:
     """``foreachBatch`` function cutting windows of ``size`` rows across micro-batches.
 

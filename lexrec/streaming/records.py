@@ -8,22 +8,18 @@ adding to it; the file sink is exactly-once by its own log.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexrec.functions.numeric import clean_currency, epoch_millis_to_time
 from lexrec.operators import validate
+from lexrec.operators.panes import number_rows
 from lexrec.plans.state import CurrentStateTable
 from lexrec.session import work_dir
 from lexrec.sources.tables import CAR_RECORDS, TXN_RECORDS, table_path
 from lexrec.streaming.sources import (
     END,
-    FLUSH_AT_MS,
+    latest_version,
     mark_end_of_input,
     prepare_marker_folder,
     run_available,
@@ -202,62 +198,56 @@ def stream_join_outer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows")
 
 
-PAIR_OUTPUT = "id long, pane long, txn_received_at timestamp, car_received_at timestamp"
-PAIR_STATE = "pane long, n long, txn string, car string"
+class PanePairer:
+    """``foreachBatch`` function pairing left and right rows of one key inside panes.
 
+    Both sides form one sequence per key (``k``) ordered by ``t``, left
+    (``side`` 0) before right on ties, cut into panes of ``size``. The open
+    pane's rows (fewer than ``size`` per key) are the stored state; each
+    micro-batch numbers its rows per key with the skew-safe numbering after
+    them, emits the pairs of every pane that fills, and keeps the rest open.
+    An end-of-input marker releases the open panes' pairs.
+    """
 
-def pane_pairer(size: int, end: str = END, flush_at_ms: int = FLUSH_AT_MS):
-    """State function pairing a key's transaction and car rows inside panes of ``size``.
+    def __init__(self, spark: SparkSession, out: str, size: int):
+        self.spark = spark
+        self.out = out
+        self.size = size
 
-    The state is the open pane's arrival times per side (fewer than ``size``).
-    Self-contained, so Python workers need only pandas and numpy.
-    """
+    def open_rows(self, before: int) -> DataFrame:
+        prev = latest_version(self.spark, f"{self.out}/open", before)
+        if prev is None:
+            return self.spark.createDataFrame([], "k long, t timestamp, side int, pane long")
+        return prev
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        ended = batch.where(F.col(END)).limit(1).count() > 0
+        rows = batch.where(~F.col(END) & F.col("k").isNotNull()).select("k", "t", "side")
+        prev = self.open_rows(batch_id)
+        counts = prev.groupBy("k").agg(F.max("pane").alias("__p0"), F.count(F.lit(1)).alias("__n0"))
+        numbered = number_rows(rows, ["t", "side"], ["k"], rank="__r").join(counts, "k", "left")
+        pane = F.coalesce("__p0", F.lit(0)) + F.floor(
+            (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / self.size
+        ).cast("long")
+        seq = numbered.select("k", "t", "side", pane.alias("pane")).unionByName(prev)
+        staged = f"{self.out}/staged/batch={batch_id}"
+        seq.write.mode("overwrite").parquet(staged)
+        seq = self.spark.read.parquet(staged)
+        sizes = seq.groupBy("k", "pane").agg(F.count(F.lit(1)).alias("__n"))
+        closed = sizes.where(F.lit(True) if ended else F.col("__n") == self.size).select("k", "pane")
+        done = seq.join(closed, ["k", "pane"], "left_semi")
+        pairs = done.where("side = 0").select("k", "pane", F.col("t").alias("txn_received_at")).join(
+            done.where("side = 1").select("k", "pane", F.col("t").alias("car_received_at")), ["k", "pane"]
+        )
+        pairs.select(F.col("k").alias("id"), "pane", "txn_received_at", "car_received_at").write.mode(
+            "overwrite"
+        ).parquet(f"{self.out}/rows/batch={batch_id}")
+        seq.join(closed, ["k", "pane"], "left_anti").write.mode("overwrite").parquet(
+            f"{self.out}/open/batch={batch_id}"
+        )
 
-    def decode(text: str) -> list[int]:
-        return [int(x) for x in text.split(",")] if text else []
-
-    def pairs(key, pane, txn, car) -> list[dict]:
-        return [
-            {
-                "id": key,
-                "pane": int(pane),
-                "txn_received_at": pd.Timestamp(a, unit="us"),
-                "car_received_at": pd.Timestamp(b, unit="us"),
-            }
-            for a in txn
-            for b in car
-        ]
-
-    def pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        if state.hasTimedOut:
-            pane, n, txn, car = state.get
-            state.remove()
-            out = pairs(k, pane, decode(txn), decode(car))
-            if out:
-                yield pd.DataFrame(out)
-            return
-        frames = [b[~b[end].astype(bool)] for b in batches]
-        if k is None:
-            return
-        rows = pd.concat(frames).sort_values(["received_at", "side"], kind="stable")
-        pane, n, txn, car = state.get if state.exists else (0, 0, "", "")
-        txn, car = decode(txn), decode(car)
-        times = rows["received_at"].to_numpy().astype("datetime64[us]").astype("int64")
-        sides = rows["side"].to_numpy()
-        out = []
-        for t, s in zip(times, sides):
-            (txn if s == 0 else car).append(int(t))
-            n += 1
-            if n == size:
-                out.extend(pairs(k, pane, txn, car))
-                pane, n, txn, car = pane + 1, 0, [], []
-        state.update((pane, n, ",".join(map(str, txn)), ",".join(map(str, car))))
-        state.setTimeoutTimestamp(flush_at_ms)
-        if out:
-            yield pd.DataFrame(out)
-
-    return pair
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/rows").drop("batch")
 
 
 def stream_join_within_panes(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
@@ -265,29 +255,22 @@ def stream_join_within_panes(spark: SparkSession, folder: str, size: int = 10) -
     rows per id; a pane's pairs are emitted when it fills or at end of input."""
     out = work_dir(spark, "stream_join_within_panes")
     prepare_marker_folder(spark, f"{out}/markers")
+    pairer = PanePairer(spark, out, size)
 
     def start():
         txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS).select(
-            F.col("id").alias("k"), "received_at", F.lit(0).alias("side")
+            F.col("id").alias("k"), F.col("received_at").alias("t"), F.lit(0).alias("side")
         )
         cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS).select(
-            F.col("car_id").alias("k"), "received_at", F.lit(1).alias("side")
-        )
-        both = with_end_marker(txn.unionByName(cars), spark, f"{out}/markers")
-        both = both.where(F.col("k").isNotNull() | F.col(END))
-        rows = both.groupBy("k").applyInPandasWithState(
-            pane_pairer(size), PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        run_available(
-            rows.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/_checkpoint")
-            .option("path", f"{out}/rows")
+            F.col("car_id").alias("k"), F.col("received_at").alias("t"), F.lit(1).alias("side")
         )
+        rows = with_end_marker(txn.unionByName(cars), spark, f"{out}/markers", watermark=False)
+        run_available(rows.writeStream.foreachBatch(pairer).option("checkpointLocation", f"{out}/_checkpoint"))
 
     start()
     mark_end_of_input(spark, f"{out}/markers")
     start()
-    return spark.read.schema(PAIR_OUTPUT).parquet(f"{out}/rows")
+    return pairer.result()
 
 
 # ---------------------------------------------------------------------------

@@ -15,9 +15,7 @@ END_TIME = datetime(2200, 1, 1, tzinfo=timezone.utc)
 # The watermark trails the latest control time by this delay, so after data
 # alone it stays a day before DATA_TIME and no data row is ever late.
 WATERMARK_DELAY = "1 day"
-# Event-time timeout for state kept until the end of input (epoch milliseconds):
-# after DATA_TIME, before any marker.
-FLUSH_AT_MS = int(DATA_TIME.timestamp() * 1000) + 3_600_000
+
 CONTROL = "__ctl"
 END = "__end"
 _MARKER_SCHEMA = "end_of_input boolean"
@@ -52,14 +50,20 @@ def mark_end_of_input(spark: SparkSession, folder: str) -> None:
 
 
 def with_end_marker(
-    data: DataFrame, spark: SparkSession, marker_folder: str, control: str = CONTROL, end: str = END
+    data: DataFrame,
+    spark: SparkSession,
+    marker_folder: str,
+    control: str = CONTROL,
+    end: str = END,
+    watermark: bool = True,
 ) -> DataFrame:
     """``data`` plus the marker stream, with control columns and a watermark.
 
     Data rows get ``__end = false`` and control time 1970-01-02; a marker row has
     every data column NULL, ``__end = true`` and control time 2200-01-01. The
     watermark on the control column trails by a day, so it passes the data's
-    control time only once a marker has been read.
+    control time only once a marker has been read. Without ``watermark`` the
+    marker rows are only flagged, for jobs that react to them in ``foreachBatch``.
     """
     markers = spark.readStream.schema(_MARKER_SCHEMA).parquet(marker_folder)
     marker_rows = markers.select(
@@ -70,7 +74,22 @@ def with_end_marker(
     data_rows = data.select(
         "*", F.lit(False).alias(end), F.lit(DATA_TIME).cast("timestamp").alias(control)
     )
-    return data_rows.unionByName(marker_rows).withWatermark(control, WATERMARK_DELAY)
+    both = data_rows.unionByName(marker_rows)
+    return both.withWatermark(control, WATERMARK_DELAY) if watermark else both.drop(control)
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the highest ``batch=<id>`` folder under ``path`` (below ``before``), or None."""
+    try:
+        versions = spark.read.parquet(path)
+    except Exception:
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    last = versions.agg(F.max("batch")).collect()[0][0]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{path}/batch={last}")
 
 
 def run_available(writer, name: str | None = None):
