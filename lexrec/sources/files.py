@@ -44,29 +44,55 @@ CAR_CSV = StructType(
     ]
 )
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
+# Fields are kept exactly: no white space is trimmed on reading or writing.
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``: ``file_name, text``."""
-    return spark.read.text(path).select(
+    """One row per line of the text files under ``path``: ``file_name, text``.
+
+    Lines end at ``\n`` only, so a carriage return inside or at the end of a line
+    stays part of its text.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.input_file_name().alias("file_name"), F.col("value").alias("text")
     )
 
 
 def read_lexicon_text(spark: SparkSession, path: str) -> DataFrame:
     """The raw dictionary file as ``line string`` rows (one per line)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
+def _text_fields(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed scan of transaction CSV files; extra or malformed fields fail the read."""
-    return spark.read.options(**_CSV_OPTIONS).schema(TXN_CSV).csv(path)
+    """Typed scan of transaction CSV files; extra or malformed fields fail the read.
+
+    A CSV field has no NULL text: an empty text field is read as ``''``.
+    """
+    df = spark.read.options(**_CSV_OPTIONS).schema(TXN_CSV).csv(path)
+    return df.fillna("", subset=_text_fields(TXN_CSV))
 
 
 def read_cars_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed scan of vehicle CSV files."""
-    return spark.read.options(**_CSV_OPTIONS).schema(CAR_CSV).csv(path)
+    """Typed scan of vehicle CSV files; an empty text field is read as ``''``."""
+    df = spark.read.options(**_CSV_OPTIONS).schema(CAR_CSV).csv(path)
+    return df.fillna("", subset=_text_fields(CAR_CSV))
 
 
 def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -86,10 +112,9 @@ def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_comments_csv(df: DataFrame, path: str) -> None:
     """Write comments in the CSV form ``read_comments_csv`` reads back exactly."""
-    (
-        df.write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("quoteAll", "true")
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).option("quoteAll", "true").csv(path)
+
+
+def write_records_csv(df: DataFrame, path: str) -> None:
+    """Write typed records as CSV in their column order, fields kept exactly."""
+    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
