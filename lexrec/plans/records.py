@@ -183,6 +183,14 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_rows(_txn(spark, folder))
 
 
+def car_load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the car feed per validation status (``valid`` or the first failed
+    check), for monitoring a load: ``status, n_rows``."""
+    raw = _cars(spark, folder)
+    status = F.coalesce(validate.car_reason(raw), F.lit("valid"))
+    return raw.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def transaction_load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the transaction feed per validation status (``valid`` or the first
     failed check), for monitoring a load: ``status, n_rows``."""
@@ -277,6 +285,13 @@ SELECT * EXCLUDE (rn) FROM (
 """
 DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txn_records"
 FIRST_N_RECORDS_SQL = "SELECT * FROM txn_records ORDER BY received_at, id LIMIT 20"
+CAR_LOAD_STATUS_SQL = """
+SELECT coalesce(CASE WHEN car_time IS NULL THEN 'missing_car_time'
+                     WHEN cost IS NULL THEN 'missing_cost'
+                     WHEN promo IS NULL THEN 'missing_promo' END, 'valid') AS status,
+       count(*) AS n_rows
+FROM car_records GROUP BY 1
+"""
 TRANSACTION_LOAD_STATUS_SQL = f"""
 SELECT coalesce(CASE WHEN time IS NULL THEN 'missing_time'
                      WHEN NOT {_AMOUNT_OK} THEN 'bad_amount'

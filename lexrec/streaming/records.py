@@ -133,6 +133,19 @@ def stream_upsert_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def stream_upsert_cars(spark: SparkSession, folder: str) -> DataFrame:
+    """Each micro-batch of the car stream merged into a table keyed by car_id, the
+    newest received version winning; replayed batches change nothing."""
+    out = work_dir(spark, "stream_upsert_cars")
+    table = CurrentStateTable(spark, f"{out}/current", "car_id")
+    run_available(
+        stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS)
+        .writeStream.foreachBatch(UpsertWriter(table, "cars"))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+    )
+    return table.read()
+
+
 def stream_join_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction and car streams joined on id = car_id without a time bound.
 
