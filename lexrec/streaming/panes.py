@@ -79,9 +79,22 @@ class PaneCutter:
         panes.write.mode("overwrite").parquet(staged)
         panes = self.spark.read.parquet(staged)
         full = F.col("n_records") == size
-        emitted = panes.where(F.lit(True) if ended else full).withColumn("flushed", ~full)
+        emitted = panes.where((F.col("n_records") > 0) if ended else full).withColumn("flushed", ~full)
         emitted.write.mode("overwrite").parquet(f"{self.out}/panes/batch={batch_id}")
-        still_open = panes.where(F.lit(False) if ended else ~full)
+        # Every key keeps its open pane, even an empty one after a pane filled, so
+        # that its numbering continues in later micro-batches.
+        following = panes.where(full).select(
+            k,
+            (F.col("pane") + 1).alias("pane"),
+            F.lit(0).cast("long").alias("n_records"),
+            F.lit(None).cast("timestamp").alias("first_received_at"),
+            F.lit(None).cast("timestamp").alias("last_received_at"),
+        )
+        candidates = panes.where(~full).unionByName(following)
+        latest = candidates.groupBy(k).agg(
+            F.max(F.struct("pane", "n_records", "first_received_at", "last_received_at")).alias("s")
+        )
+        still_open = latest.select(k, "s.*").where(F.lit(not ended))
         still_open.write.mode("overwrite").parquet(f"{self.out}/open/batch={batch_id}")
 
     def result(self) -> DataFrame:
@@ -89,7 +102,13 @@ class PaneCutter:
 
 
 def run_pane_stream(
-    spark: SparkSession, source: str, out: str, size: int = 10, end_of_input: bool = True, key: str = "email"
+    spark: SparkSession,
+    source: str,
+    out: str,
+    size: int = 10,
+    end_of_input: bool = True,
+    key: str = "email",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Cut the transactions available under ``source`` into panes of ``size`` per ``key``;
     with ``end_of_input``, then mark the end so that open panes are flushed. Returns
@@ -98,7 +117,7 @@ def run_pane_stream(
     cutter = PaneCutter(spark, out, key, size)
 
     def start():
-        txn = stream_table(spark, source, TXN_RECORDS).select(key, "received_at", "id")
+        txn = stream_table(spark, source, TXN_RECORDS, max_files_per_trigger).select(key, "received_at", "id")
         rows = with_end_marker(txn, spark, f"{out}/markers", watermark=False)
         run_available(rows.writeStream.foreachBatch(cutter).option("checkpointLocation", f"{out}/_checkpoint"))
 
@@ -165,11 +184,13 @@ class WindowCutter:
         )
 
 
-def run_window_stream(spark: SparkSession, source: str, out: str, size: int = 5) -> DataFrame:
+def run_window_stream(
+    spark: SparkSession, source: str, out: str, size: int = 5, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Cut the transactions available under ``source`` into windows of ``size``."""
     cutter = WindowCutter(spark, out, size)
     writer = (
-        stream_table(spark, source, TXN_RECORDS)
+        stream_table(spark, source, TXN_RECORDS, max_files_per_trigger)
         .writeStream.foreachBatch(cutter)
         .option("checkpointLocation", f"{out}/_checkpoint")
     )

@@ -233,12 +233,20 @@ class PanePairer:
             return self.spark.createDataFrame([], "k long, t timestamp, side int, pane long")
         return prev
 
+    def key_counters(self, before: int) -> DataFrame:
+        prev = latest_version(self.spark, f"{self.out}/keys", before)
+        if prev is None:
+            return self.spark.createDataFrame([], "k long, pane long, n long")
+        return prev
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ended = batch.where(F.col(END)).limit(1).count() > 0
         rows = batch.where(~F.col(END) & F.col("k").isNotNull()).select("k", "t", "side")
         prev = self.open_rows(batch_id)
-        counts = prev.groupBy("k").agg(F.max("pane").alias("__p0"), F.count(F.lit(1)).alias("__n0"))
-        numbered = number_rows(rows, ["t", "side"], ["k"], rank="__r").join(counts, "k", "left")
+        counters = self.key_counters(batch_id)
+        numbered = number_rows(rows, ["t", "side"], ["k"], rank="__r").join(
+            counters.select("k", F.col("pane").alias("__p0"), F.col("n").alias("__n0")), "k", "left"
+        )
         pane = F.coalesce("__p0", F.lit(0)) + F.floor(
             (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / self.size
         ).cast("long")
@@ -246,8 +254,8 @@ class PanePairer:
         staged = f"{self.out}/staged/batch={batch_id}"
         seq.write.mode("overwrite").parquet(staged)
         seq = self.spark.read.parquet(staged)
-        sizes = seq.groupBy("k", "pane").agg(F.count(F.lit(1)).alias("__n"))
-        closed = sizes.where(F.lit(True) if ended else F.col("__n") == self.size).select("k", "pane")
+        sizes = seq.groupBy("k", "pane").agg(F.count(F.lit(1)).alias("n"))
+        closed = sizes.where(F.lit(True) if ended else F.col("n") == self.size).select("k", "pane")
         done = seq.join(closed, ["k", "pane"], "left_semi")
         pairs = done.where("side = 0").select("k", "pane", F.col("t").alias("txn_received_at")).join(
             done.where("side = 1").select("k", "pane", F.col("t").alias("car_received_at")), ["k", "pane"]
@@ -258,34 +266,61 @@ class PanePairer:
         seq.join(closed, ["k", "pane"], "left_anti").write.mode("overwrite").parquet(
             f"{self.out}/open/batch={batch_id}"
         )
+        # Every key seen keeps its open pane number and row count, so that its
+        # numbering continues after a pane fills exactly at a batch boundary.
+        following = sizes.where(F.col("n") == self.size).select(
+            "k", (F.col("pane") + 1).alias("pane"), F.lit(0).cast("long").alias("n")
+        )
+        candidates = sizes.where(F.col("n") < self.size).unionByName(following).unionByName(counters)
+        latest = candidates.groupBy("k").agg(F.max(F.struct("pane", "n")).alias("s")).select("k", "s.*")
+        latest.where(F.lit(not ended)).write.mode("overwrite").parquet(f"{self.out}/keys/batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/rows").drop("batch")
 
 
-def stream_join_within_panes(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
-    """Transaction and car streams paired by id only inside the same pane of ``size``
-    rows per id; a pane's pairs are emitted when it fills or at end of input."""
-    out = work_dir(spark, "stream_join_within_panes")
+def run_pane_pair_stream(
+    spark: SparkSession,
+    txn_source: str,
+    car_source: str,
+    out: str,
+    size: int = 10,
+    end_of_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Pair the transactions and cars available under the two sources inside panes of
+    ``size`` rows per id; with ``end_of_input``, then release the open panes."""
     prepare_marker_folder(spark, f"{out}/markers")
     pairer = PanePairer(spark, out, size)
 
     def start():
-        txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS).select(
+        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
             F.col("id").alias("k"), F.col("received_at").alias("t"), F.lit(0).alias("side")
         )
-        cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS).select(
+        cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
             F.col("car_id").alias("k"), F.col("received_at").alias("t"), F.lit(1).alias("side")
         )
         rows = with_end_marker(txn.unionByName(cars), spark, f"{out}/markers", watermark=False)
         run_available(rows.writeStream.foreachBatch(pairer).option("checkpointLocation", f"{out}/_checkpoint"))
 
     start()
-    mark_end_of_input(spark, f"{out}/markers")
-    start()
+    if end_of_input:
+        mark_end_of_input(spark, f"{out}/markers")
+        start()
     return pairer.result()
 
 
+def stream_join_within_panes(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """Transaction and car streams paired by id only inside the same pane of ``size``
+    rows per id; a pane's pairs are emitted when it fills or at end of input."""
+    return run_pane_pair_stream(
+        spark,
+        table_path(folder, "txn_records"),
+        table_path(folder, "car_records"),
+        work_dir(spark, "stream_join_within_panes"),
+        size,
+    )
+
 # ---------------------------------------------------------------------------
 # Final results stated in DuckDB SQL over views named like the tables.
 # ---------------------------------------------------------------------------

@@ -54,18 +54,24 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return df.where(F.col("batch") == last).drop("batch")
 
 
-def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts of every token over the streamed corpus lines: ``pk, hits``."""
-    out = work_dir(spark, "stream_word_counts")
+def run_word_count_stream(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Merge the corpus lines available under ``source`` into the store at ``out/counts``."""
     store = WordCountStore(spark, f"{out}/counts")
     run_available(
-        stream_table(spark, table_path(folder, "text_lines"), TEXT_LINES)
+        stream_table(spark, source, TEXT_LINES, max_files_per_trigger)
         .writeStream.foreachBatch(CountMerger(store, "word_counts"))
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
     return store.read()
 
 
+def stream_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of every token over the streamed corpus lines: ``pk, hits``."""
+    return run_word_count_stream(spark, table_path(folder, "text_lines"), work_dir(spark, "stream_word_counts"))
+
+
 def stream_rank_words(spark: SparkSession, folder: str) -> DataFrame:
     """The shifted ranking with its dictionary join, refreshed after every micro-batch
     of streamed corpus lines: ``pk, hits, att``."""
