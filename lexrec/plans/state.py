@@ -11,7 +11,6 @@ merge is atomic and idempotent, and the result does not depend on merge order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexrec.operators.versions import latest_by_key

@@ -103,3 +103,29 @@ def test_column_operators(txn):
     assert sorted(r.id for r in cols.filter_dimension(txn, "first_name", "z").collect()) == [1, 3, 4]
     upper = cols.upper_dimension(txn.sparkSession.createDataFrame([("straße",), (None,)], "city string"), "city")
     assert [r.city for r in upper.collect()] == ["STRASSE", None]
+
+
+def test_pane_bounded_enrichment_equals_plain_with_large_panes(spark, sf001):
+    from lexrec.plans.enrichment import _sources
+
+    sources = _sources(spark, sf001, extra=("received_at",))
+    plain, _ = enrich(sources, SHIPPED)
+    in_panes, _ = enrich(sources, SHIPPED, pane_size=1_000_000)
+    a = plain.drop("received_at")
+    b = in_panes.drop("received_at").select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pane_bounded_enrichment_keeps_pairs_in_one_pane(spark):
+    # Id 1 has three transaction rows then three car rows; with panes of 2 rows
+    # only the third transaction and the first car share a pane.
+    t = [(1, "Liz", "Ray", "liz@example.com", "F", 1, "$1.00", 1.0, 1.0, T0 + dt.timedelta(seconds=s)) for s in (1, 2, 3)]
+    c = [(1, "M", "Mazda", "Lyon", 1, 10.0, 0.1, T0 + dt.timedelta(seconds=s)) for s in (4, 5, 6)]
+    txn = spark.createDataFrame(t, TXN_RECORDS)
+    cars = spark.createDataFrame(c, CAR_RECORDS)
+    sources = {
+        "user_transactions": project_transactions(validate.valid_transactions(txn), ("received_at",)),
+        "car_info": project_cars(validate.valid_cars(cars), ("received_at",)),
+    }
+    _, stages = enrich(sources, SHIPPED, pane_size=2)
+    assert stages[0].count() == 1
