@@ -9,7 +9,8 @@ table. When an end-of-input marker arrives, the open panes are written as
 flushed panes. Everything stays in the JVM; outputs and state are written by
 batch id, so a micro-batch replayed after a restart rewrites the same files.
 
-Windows across keys follow the same pattern with a running row offset.
+Windows across keys are the same cut over one sequence: the open window (its
+number and row count) is the running offset, a single broadcast row.
 """
 
 from __future__ import annotations
@@ -34,34 +35,58 @@ PANE_COLUMNS = ["pane", "n_records", "first_received_at", "last_received_at"]
 
 
 class PaneCutter:
-    """``foreachBatch`` function cutting each key's rows into panes of ``size``."""
+    """``foreachBatch`` function cutting each key's rows into panes of ``size``.
 
-    def __init__(self, spark: SparkSession, out: str, key: str, size: int, order=("received_at", "id"), time="received_at"):
+    With ``key=None`` all rows form one sequence, cut into windows; the open
+    state is then a single row and is broadcast. ``sums`` are numeric columns
+    summed per pane (NULLs skipped, NULL when all are NULL).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        key: str | None,
+        size: int,
+        order=("received_at", "id"),
+        time: str = "received_at",
+        sums: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.out = out
-        self.key = key
+        self.key = key or "__all"
+        self.global_sequence = key is None
         self.size = size
         self.order = list(order)
         self.time = time
+        self.sums = tuple(sums)
+
+    def _state_schema(self) -> str:
+        key_type = "int" if self.global_sequence else "string"
+        fields = [f"{self.key} {key_type}", "pane long", "n_records long",
+                  "first_received_at timestamp", "last_received_at timestamp"]
+        return ", ".join(fields + [f"{c} double" for c in self.sums])
 
     def open_panes(self, before: int) -> DataFrame:
         prev = latest_version(self.spark, f"{self.out}/open", before)
         if prev is None:
-            schema = f"{self.key} string, pane long, n_records long, first_received_at timestamp, last_received_at timestamp"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self._state_schema())
         return prev
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         k, size = self.key, self.size
         ended = batch.where(F.col(END)).limit(1).count() > 0
-        rows = batch.where(~F.col(END) & F.col(k).isNotNull()).select(k, *self.order)
+        data = batch.where(~F.col(END))
+        if self.global_sequence:
+            data = data.withColumn(k, F.lit(0))
+        rows = data.where(F.col(k).isNotNull()).select(k, *self.order, *self.sums)
         prev = self.open_panes(batch_id)
         numbered = number_rows(rows, self.order, [k], rank="__r")
+        counters = prev.select(k, F.col("pane").alias("__p0"), F.col("n_records").alias("__n0"))
         # One row per key with an open pane; a hot key's many rows meet a single
-        # state row, which AQE's skew handling splits like any skewed join.
-        base = numbered.join(
-            prev.select(k, F.col("pane").alias("__p0"), F.col("n_records").alias("__n0")), k, "left"
-        )
+        # state row, which AQE's skew handling splits like any skewed join. A
+        # single sequence has one state row, which is broadcast.
+        base = numbered.join(F.broadcast(counters) if self.global_sequence else counters, k, "left")
         pane = F.coalesce("__p0", F.lit(0)) + F.floor(
             (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / size
         ).cast("long")
@@ -69,11 +94,13 @@ class PaneCutter:
             F.count(F.lit(1)).alias("n_records"),
             F.min(self.time).alias("first_received_at"),
             F.max(self.time).alias("last_received_at"),
+            *[F.sum(F.col(c).cast("double")).alias(c) for c in self.sums],
         )
         panes = new.unionByName(prev).groupBy(k, "pane").agg(
             F.sum("n_records").alias("n_records"),
             F.min("first_received_at").alias("first_received_at"),
             F.max("last_received_at").alias("last_received_at"),
+            *[F.sum(c).alias(c) for c in self.sums],
         )
         staged = f"{self.out}/staged/batch={batch_id}"
         panes.write.mode("overwrite").parquet(staged)
@@ -89,11 +116,11 @@ class PaneCutter:
             F.lit(0).cast("long").alias("n_records"),
             F.lit(None).cast("timestamp").alias("first_received_at"),
             F.lit(None).cast("timestamp").alias("last_received_at"),
+            *[F.lit(None).cast("double").alias(c) for c in self.sums],
         )
         candidates = panes.where(~full).unionByName(following)
-        latest = candidates.groupBy(k).agg(
-            F.max(F.struct("pane", "n_records", "first_received_at", "last_received_at")).alias("s")
-        )
+        state_cols = ["pane", "n_records", "first_received_at", "last_received_at", *self.sums]
+        latest = candidates.groupBy(k).agg(F.max(F.struct(*state_cols)).alias("s"))
         still_open = latest.select(k, "s.*").where(F.lit(not ended))
         still_open.write.mode("overwrite").parquet(f"{self.out}/open/batch={batch_id}")
 
@@ -141,61 +168,31 @@ def stream_final_flush(spark: SparkSession, folder: str) -> DataFrame:
     return panes.where("flushed").select("email", "pane", "n_records")
 
 
-class WindowCutter:
-    """``foreachBatch`` function cutting windows of ``size`` rows across micro-batches.
-
-    Batch ``N`` numbers its rows after the running total stored by the latest
-    earlier batch, writes per-window partial counts and sums to
-    ``partials/batch=N`` and its own running total to ``offsets/batch=N``.
-    """
-
-    def __init__(self, spark: SparkSession, out: str, size: int):
-        self.spark = spark
-        self.out = out
-        self.size = size
-
-    def offset_before(self, batch_id: int) -> int:
-        try:
-            offsets = self.spark.read.parquet(f"{self.out}/offsets")
-        except Exception:
-            return 0
-        rows = offsets.where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1).collect()
-        return int(rows[0].total) if rows else 0
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        offset = self.offset_before(batch_id)
-        numbered = number_rows(batch.select("received_at", "id", "memory"), ["received_at", "id"], rank="__rank")
-        window = F.floor((F.lit(offset) + F.col("__rank") - 1) / self.size).cast("long")
-        partial = numbered.groupBy(window.alias("window")).agg(
-            F.count(F.lit(1)).alias("n_records"), F.sum("memory").alias("memory")
-        )
-        partial.write.mode("overwrite").parquet(f"{self.out}/partials/batch={batch_id}")
-        added = self.spark.read.parquet(f"{self.out}/partials/batch={batch_id}").agg(F.sum("n_records")).collect()
-        total = offset + int(added[0][0] or 0)
-        self.spark.createDataFrame([(total,)], "total long").write.mode("overwrite").parquet(
-            f"{self.out}/offsets/batch={batch_id}"
-        )
-
-    def result(self) -> DataFrame:
-        """Windows so far, the last one possibly partial: ``window, n_records, memory``."""
-        partials = self.spark.read.parquet(f"{self.out}/partials")
-        return partials.groupBy("window").agg(
-            F.sum("n_records").alias("n_records"), F.sum("memory").alias("memory")
-        )
-
-
 def run_window_stream(
-    spark: SparkSession, source: str, out: str, size: int = 5, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    size: int = 5,
+    end_of_input: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Cut the transactions available under ``source`` into windows of ``size``."""
-    cutter = WindowCutter(spark, out, size)
-    writer = (
-        stream_table(spark, source, TXN_RECORDS, max_files_per_trigger)
-        .writeStream.foreachBatch(cutter)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-    )
-    run_available(writer)
-    return cutter.result()
+    """Cut the transactions available under ``source`` into windows of ``size``
+    consecutive rows across all keys, summing memory; complete windows are written
+    at once, and with ``end_of_input`` the last partial one is flushed.
+    Returns ``window, n_records, memory`` for every window written so far."""
+    prepare_marker_folder(spark, f"{out}/markers")
+    cutter = PaneCutter(spark, out, None, size, sums=("memory",))
+
+    def start():
+        txn = stream_table(spark, source, TXN_RECORDS, max_files_per_trigger).select("received_at", "id", "memory")
+        rows = with_end_marker(txn, spark, f"{out}/markers", watermark=False)
+        run_available(rows.writeStream.foreachBatch(cutter).option("checkpointLocation", f"{out}/_checkpoint"))
+
+    start()
+    if end_of_input:
+        mark_end_of_input(spark, f"{out}/markers")
+        start()
+    return cutter.result().select(F.col("pane").alias("window"), "n_records", "memory")
 
 
 def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +200,6 @@ def stream_count_windows(spark: SparkSession, folder: str) -> DataFrame:
     stream, with the sum of memory: ``window, n_records, memory``."""
     return run_window_stream(spark, table_path(folder, "txn_records"), work_dir(spark, "stream_windows"))
 
-
 # ---------------------------------------------------------------------------
 # Final results stated in DuckDB SQL over views named like the tables.
 # ---------------------------------------------------------------------------

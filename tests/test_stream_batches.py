@@ -58,7 +58,7 @@ def test_windows_over_many_batches(spark, txn):
     paths = split_in_order(txn, "received_at", f"{base}/parts")
     source, out = f"{base}/in", f"{base}/out"
     feed(spark, paths, source, 3)
-    run_window_stream(spark, source, out, max_files_per_trigger=1)
+    run_window_stream(spark, source, out, end_of_input=False, max_files_per_trigger=1)
     feed(spark, paths[3:], source, 1)
     got = run_window_stream(spark, source, out, max_files_per_trigger=1)
     expected = windows_of(txn, 5).select("window", "n_records", "memory")

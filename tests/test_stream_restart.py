@@ -55,12 +55,14 @@ def test_windows_continue_across_batches_and_restarts(spark):
     base = tempfile.mkdtemp(prefix="run-")
     source, out = f"{base}/in", f"{base}/out"
     write_batch(spark, source, BATCHES[0], 0)
-    run_window_stream(spark, source, out, size=3)
-    write_batch(spark, source, BATCHES[1], 1)
-    write_batch(spark, source, BATCHES[2], 2)
+    write_batch(spark, source, BATCHES[1][:1], 1)
+    early = run_window_stream(spark, source, out, size=3, end_of_input=False)
+    assert sorted((r.window, r.n_records, r.memory) for r in early.collect()) == [(0, 3, 6.0)]
+    write_batch(spark, source, BATCHES[1][1:], 2)
+    write_batch(spark, source, BATCHES[2][:2], 3)
     result = run_window_stream(spark, source, out, size=3)
     got = sorted((r.window, r.n_records, r.memory) for r in result.collect())
-    assert got == [(0, 3, 6.0), (1, 3, 15.0), (2, 3, 24.0)]
+    assert got == [(0, 3, 6.0), (1, 3, 15.0), (2, 2, 15.0)]
 
 
 def test_current_state_merge_is_idempotent_and_order_free(spark):
