@@ -1,11 +1,14 @@
-"""Current-state tables: upsert batches keyed by id, newest received version winning.
-
-A table is a folder of immutable versions ``v=<n>`` plus a log ``_batches`` of
-the batches merged so far. Merging a batch writes the next version as the
-latest row per key over the current version and the batch, then records the
-batch in the log; a batch already in the log is skipped. A crash between the
-two writes leaves an unlogged version that the next merge ignores, so every
-merge is atomic and idempotent, and the result does not depend on merge order.
+"""Merge-friendly stored tables: a compacted base plus one delta per merged batch.
+
+A merge reduces its batch on its own (latest row per key, or counts per word)
+and writes it as a new delta, so its cost grows with the batch, not with the
+stored table. A log records every merged batch and compaction; a batch already
+in the log is skipped, so a replay after a restart changes nothing. Readers
+combine the latest base with the deltas logged after it; every
+``compact_every`` merges the combination is written as a new base. Data is
+always written before its log entry, so a crash in between leaves only an
+unlogged folder that readers ignore. The combination is order-free (latest by
+time, or a sum), so the result does not depend on the order of merges.
 """
 
 from __future__ import annotations
@@ -15,52 +18,101 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexrec.operators.versions import latest_by_key
 
-_LOG = StructType([StructField("batch_id", StringType()), StructField("version", LongType())])
+_LOG = StructType(
+    [
+        StructField("batch_id", StringType()),
+        StructField("version", LongType()),
+        StructField("kind", StringType()),
+    ]
+)
 
 
-class CurrentStateTable:
-    """A keyed table holding the latest version of each key."""
+class DeltaTable:
+    """A stored table kept as a compacted base plus per-batch deltas."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str = "received_at"):
+    compact_every = 16
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.order = order
 
-    def _log(self) -> DataFrame | None:
+    # Subclasses define how a batch is reduced and how parts are combined.
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def empty(self) -> DataFrame:
+        raise NotImplementedError
+
+    def _log(self) -> list:
         try:
-            return self.spark.read.schema(_LOG).parquet(f"{self.path}/_batches")
+            return self.spark.read.schema(_LOG).parquet(f"{self.path}/_log").collect()
         except Exception:
-            return None
+            return []
 
-    def _committed(self) -> tuple[int, set[str]]:
-        log = self._log()
-        if log is None:
-            return 0, set()
-        rows = log.collect()  # one small row per merged batch
-        if not rows:
-            return 0, set()
-        return max(r.version for r in rows), {r.batch_id for r in rows}
+    def _append_log(self, batch_id: str, version: int, kind: str) -> None:
+        self.spark.createDataFrame([(batch_id, version, kind)], _LOG).write.mode("append").parquet(
+            f"{self.path}/_log"
+        )
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch``; returns False when ``batch_id`` was merged before."""
-        version, merged = self._committed()
-        if batch_id in merged:
+        """Add ``batch``; returns False when ``batch_id`` was merged before."""
+        log = self._log()
+        if any(r.kind == "delta" and r.batch_id == batch_id for r in log):
             return False
-        rows = batch
-        if version > 0:
-            rows = self.spark.read.parquet(f"{self.path}/v={version}").unionByName(batch)
-        latest_by_key(rows, self.key, self.order).write.mode("overwrite").parquet(
-            f"{self.path}/v={version + 1}"
-        )
-        self.spark.createDataFrame([(batch_id, version + 1)], _LOG).write.mode("append").parquet(
-            f"{self.path}/_batches"
-        )
+        version = max((r.version for r in log), default=0) + 1
+        self.reduce(batch).write.mode("overwrite").parquet(f"{self.path}/delta/v={version}")
+        self._append_log(batch_id, version, "delta")
+        base = max((r.version for r in log if r.kind == "base"), default=0)
+        pending = sum(1 for r in log if r.kind == "delta" and r.version > base) + 1
+        if pending >= self.compact_every:
+            self.compact()
         return True
 
+    def _parts(self, log: list) -> list[str]:
+        base = max((r.version for r in log if r.kind == "base"), default=0)
+        paths = [f"{self.path}/base/v={base}"] if base else []
+        paths += [f"{self.path}/delta/v={r.version}" for r in log if r.kind == "delta" and r.version > base]
+        return paths
+
     def read(self) -> DataFrame:
-        """The latest committed version."""
-        version, _ = self._committed()
-        if version == 0:
+        """The combined table over every logged batch."""
+        paths = self._parts(self._log())
+        if not paths:
+            return self.empty()
+        return self.combine(self.spark.read.parquet(*paths))
+
+    def compact(self) -> None:
+        """Write the combined table as a new base."""
+        log = self._log()
+        if not self._parts(log):
+            return
+        version = max(r.version for r in log) + 1
+        self.combine(self.spark.read.parquet(*self._parts(log))).write.mode("overwrite").parquet(
+            f"{self.path}/base/v={version}"
+        )
+        self._append_log(f"compaction-{version}", version, "base")
+
+
+class CurrentStateTable(DeltaTable):
+    """A keyed table holding the latest version of each key (greatest ``order``)."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str = "received_at"):
+        super().__init__(spark, path)
+        self.key = key
+        self.order = order
+        self._schema = None
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        self._schema = batch.schema
+        return latest_by_key(batch, self.key, self.order)
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return latest_by_key(parts, self.key, self.order)
+
+    def empty(self) -> DataFrame:
+        if self._schema is None:
             raise RuntimeError(f"no batch merged into {self.path} yet")
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+        return self.spark.createDataFrame([], self._schema)

@@ -1,9 +1,8 @@
 """A stored word-count table kept current by merging batches of new lines.
 
-The table is a folder of immutable versions ``v=<n>`` and a log ``_batches``
-of merged batch identities. Merging counts the batch's tokens (a
-partial-aggregated shuffle of the new lines only), adds them to the stored
-counts by word, writes the next version and logs the batch. A batch already in
+Merging counts the batch's tokens (a partial-aggregated shuffle of the new
+lines only) and stores them as a delta of the table; readers add the deltas to
+the compacted base by word (see ``plans.state.DeltaTable``). A batch already in
 the log is skipped, so replays do not double-count, and the final table does
 not depend on how lines were split into batches.
 """
@@ -12,55 +11,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexrec.operators.words import count_words, words
+from lexrec.plans.state import DeltaTable
 from lexrec.plans.word_jobs import WORD_COUNTS_SQL
 from lexrec.session import work_dir
 from lexrec.sources.tables import read_table
 
-_LOG = StructType([StructField("batch_id", StringType()), StructField("version", LongType())])
+class WordCountStore(DeltaTable):
+    """Word counts ``pk, hits`` over every merged batch of lines.
 
+    ``steps`` and ``pattern`` select and transform the counted words, as in a word job.
+    """
 
-class WordCountStore:
-    """Word counts ``pk, hits`` over every merged batch of lines."""
-
-    def __init__(self, spark: SparkSession, path: str, steps=(), pattern: str | None = None):
-        """``steps`` and ``pattern`` select and transform the counted words, as in a word job."""
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, steps=(), pattern: str | None = None, text: str = "text"):
+        super().__init__(spark, path)
         self.steps = tuple(steps)
         self.pattern = pattern
+        self.text = text
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return count_words(words(batch, text=self.text, steps=self.steps, pattern=self.pattern))
+
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("pk").agg(F.sum("hits").alias("hits"))
 
-    def _committed(self) -> tuple[int, set[str]]:
-        try:
-            rows = self.spark.read.schema(_LOG).parquet(f"{self.path}/_batches").collect()
-        except Exception:
-            return 0, set()
-        if not rows:
-            return 0, set()
-        return max(r.version for r in rows), {r.batch_id for r in rows}
-
-    def merge(self, lines: DataFrame, batch_id: str, text: str = "text") -> bool:
-        """Add the counts of ``lines``; False when ``batch_id`` was merged before."""
-        version, merged = self._committed()
-        if batch_id in merged:
-            return False
-        counts = count_words(words(lines, text=text, steps=self.steps, pattern=self.pattern))
-        if version > 0:
-            stored = self.spark.read.parquet(f"{self.path}/v={version}")
-            counts = stored.unionByName(counts).groupBy("pk").agg(F.sum("hits").alias("hits"))
-        counts.write.mode("overwrite").parquet(f"{self.path}/v={version + 1}")
-        self.spark.createDataFrame([(batch_id, version + 1)], _LOG).write.mode("append").parquet(
-            f"{self.path}/_batches"
-        )
-        return True
-
-    def read(self) -> DataFrame:
-        version, _ = self._committed()
-        if version == 0:
-            return self.spark.createDataFrame([], "pk string, hits long")
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], "pk string, hits long")
 
 
 def merge_word_counts(spark: SparkSession, folder: str) -> DataFrame:

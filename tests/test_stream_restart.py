@@ -79,3 +79,19 @@ def test_current_state_merge_is_idempotent_and_order_free(spark):
     assert sorted(map(tuple, one.read().collect())) == sorted(map(tuple, two.read().collect()))
     assert one.read().where(F.col("id") == 1).collect()[0].amount == "$2.00"
     assert one.read().count() == 9
+
+
+def test_delta_tables_compact_without_changing_results(spark):
+    from lexrec.plans.word_store import WordCountStore
+
+    lines = [(i, f"w{i % 7} common x{i % 3}") for i in range(40)]
+    store = WordCountStore(spark, tempfile.mkdtemp(prefix="run-") + "/s")
+    store.compact_every = 3
+    for start in range(0, 40, 5):
+        batch = spark.createDataFrame(lines[start:start + 5], "line_id long, text string")
+        assert store.merge(batch, f"b{start}")
+    assert not store.merge(spark.createDataFrame(lines[:5], "line_id long, text string"), "b0")
+    got = dict((r.pk, r.hits) for r in store.read().collect())
+    assert got["common"] == 40 and got["w0"] == 6 and got["x0"] == 14
+    store.compact()
+    assert dict((r.pk, r.hits) for r in store.read().collect()) == got
