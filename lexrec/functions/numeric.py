@@ -8,7 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, at most one decimal point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+# Anchored at the very start and end: ``$`` would also accept a final line break.
+PLAIN_DECIMAL = r"\A" + DECIMAL_BODY + r"\z"
+# Unicode white space (the White_Space property), written so that both Java and
+# RE2 regular expressions read it the same way.
+WHITE_SPACE = (
+    r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+_OUTER_WHITE_SPACE = rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +27,7 @@ def _col(c: Column | str) -> Column:
 def amount_text(value: Column | str) -> Column:
     """Currency text with every ``$`` removed and white space stripped at both ends."""
     no_dollar = F.replace(_col(value), F.lit("$"), F.lit(""))
-    return F.regexp_replace(no_dollar, r"^\s+|\s+$", "")
+    return F.regexp_replace(no_dollar, _OUTER_WHITE_SPACE, "")
 
 
 def is_plain_amount(value: Column | str) -> Column:
@@ -45,3 +54,8 @@ def epoch_millis_to_time(value: Column | str) -> Column:
 def row_sum(columns: list[str] | tuple[str, ...]) -> Column:
     """Row-wise sum from 0.0, added left to right in the given order; NULL propagates."""
     return reduce(lambda acc, c: acc + F.col(c).cast("double"), columns, F.lit(0.0))
+
+
+# The same cleaning in DuckDB SQL, for the statements that check the jobs.
+AMOUNT_TEXT_SQL = f"regexp_replace(replace(amount, '$', ''), '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+AMOUNT_OK_SQL = f"coalesce(regexp_full_match({AMOUNT_TEXT_SQL}, '{DECIMAL_BODY}'), false)"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexrec.functions.numeric import AMOUNT_OK_SQL, AMOUNT_TEXT_SQL
 from lexrec.operators import columns as cols
 from lexrec.operators import validate
 from lexrec.operators.joins import join_right_wins
@@ -203,8 +204,8 @@ def transaction_load_status(spark: SparkSession, folder: str) -> DataFrame:
 # The same results stated in DuckDB SQL over views named like the tables.
 # ---------------------------------------------------------------------------
 
-_AMOUNT = "regexp_replace(replace(amount, '$', ''), '^\\s+|\\s+$', '', 'g')"
-_AMOUNT_OK = f"coalesce(regexp_full_match({_AMOUNT}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)"
+_AMOUNT = AMOUNT_TEXT_SQL
+_AMOUNT_OK = AMOUNT_OK_SQL
 VALID_TRANSACTIONS_SQL = f"""(
   SELECT id, first_name, last_name, email, gender, make_timestamp(time * 1000) AS time,
          CAST({_AMOUNT} AS DOUBLE) AS amount, match, memory, received_at

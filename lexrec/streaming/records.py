@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexrec.functions.numeric import AMOUNT_OK_SQL, AMOUNT_TEXT_SQL
 from lexrec.functions.numeric import clean_currency, epoch_millis_to_time
 from lexrec.operators import validate
 from lexrec.operators.panes import number_rows
@@ -325,8 +326,8 @@ def stream_join_within_panes(spark: SparkSession, folder: str, size: int = 10) -
 # Final results stated in DuckDB SQL over views named like the tables.
 # ---------------------------------------------------------------------------
 
-_AMOUNT = "regexp_replace(replace(amount, '$', ''), '^\\s+|\\s+$', '', 'g')"
-_AMOUNT_OK = f"coalesce(regexp_full_match({_AMOUNT}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)"
+_AMOUNT = AMOUNT_TEXT_SQL
+_AMOUNT_OK = AMOUNT_OK_SQL
 STREAM_LOAD_TRANSACTIONS_SQL = f"""
 SELECT CAST(id AS VARCHAR) AS key, make_timestamp(time * 1000) AS event_time, id, first_name, last_name,
        email, gender, CAST({_AMOUNT} AS DOUBLE) AS amount, match, memory, received_at
