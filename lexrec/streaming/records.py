@@ -64,13 +64,15 @@ class SplitWriter:
         self.keyed(valid).write.mode("overwrite").parquet(f"{self.out}/rows/batch={batch_id}")
 
 
-def _run_split(spark: SparkSession, source: str, schema, out: str, writer: SplitWriter) -> DataFrame:
+def _run_split(
+    spark: SparkSession, source: str, schema, out: str, writer: SplitWriter, table: str = "rows"
+) -> DataFrame:
     run_available(
         stream_table(spark, source, schema)
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
-    return spark.read.parquet(f"{out}/rows").drop("batch")
+    return spark.read.parquet(f"{out}/{table}").drop("batch")
 
 
 def stream_load_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +93,21 @@ def stream_load_cars(spark: SparkSession, folder: str) -> DataFrame:
     return _run_split(spark, table_path(folder, "car_records"), CAR_RECORDS, out, writer)
 
 
+def stream_quarantine_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table the streaming transaction load writes: each failing row's
+    ``id, received_at, amount`` and the first check it fails."""
+    out = work_dir(spark, "stream_load_transactions")
+    writer = SplitWriter(out, validate.transaction_reason, keyed_transactions, validate.quarantined_transactions)
+    return _run_split(spark, table_path(folder, "txn_records"), TXN_RECORDS, out, writer, "quarantine")
+
+
+def stream_quarantine_cars(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table the streaming car load writes: ``car_id, received_at, reason``."""
+    out = work_dir(spark, "stream_load_cars")
+    writer = SplitWriter(out, validate.car_reason, keyed_cars, validate.quarantined_cars)
+    return _run_split(spark, table_path(folder, "car_records"), CAR_RECORDS, out, writer, "quarantine")
+
+
 def stream_dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction stream without re-delivered rows, however late the copy arrives.
 
