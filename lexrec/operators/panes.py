@@ -51,10 +51,18 @@ def number_rows(
     )
     before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = s.join(stats, ["__pid", *by])
+    stats = stats.select(
+        F.col("__pid").alias("__s_pid"), *[F.col(c).alias(f"__s_{c}") for c in by], "__first", "__before"
+    )
+    # A NULL key is a group of its own, so keys are matched null-safely. Without
+    # keys the offsets hold one row per partition, a bounded table to broadcast.
+    cond = F.col("__pid") == F.col("__s_pid")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__s_{c}"))
+    joined = s.join(stats if by else F.broadcast(stats), cond)
     return joined.withColumn(
         rank, F.col("__before") + (F.col("__mid") - F.col("__first")) + F.lit(1)
-    ).drop("__pid", "__mid", "__n", "__first", "__before")
+    ).drop("__pid", "__mid", "__s_pid", *[f"__s_{c}" for c in by], "__first", "__before")
 
 
 def assign_panes(

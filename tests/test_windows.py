@@ -40,6 +40,13 @@ def test_number_rows_matches_brute_force(spark, partitions):
     assert sorted(glob["rank"]) == list(range(1, len(rows) + 1))
 
 
+def test_null_keys_are_numbered_as_a_group(spark):
+    rows = [(None, 3), (None, 1), (1, 2), (None, 2)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = sorted((r.k is None, r.v, r.rank) for r in number_rows(df, ["v"], ["k"]).collect())
+    assert got == [(False, 2, 1), (True, 1, 1), (True, 2, 2), (True, 3, 3)]
+
+
 def test_fixture_panes_and_windows(spark):
     seq = [(1, 1), (1, 2), (2, 3), (1, 4), (1, 5), (2, 6), (1, 7), (1, 8), (1, 9)]
     df = spark.createDataFrame(seq, "k long, v long")
