@@ -1,10 +1,11 @@
 """Word counts and the shifted word ranking over a stream of corpus lines.
 
 Each micro-batch's lines are merged into a ``WordCountStore`` (counts of the
-new lines only, added to the stored counts by word) under the batch's id, so
-a micro-batch replayed after a restart is recognised and not counted twice.
-The stored table is the running result after every micro-batch. The ranking
-job then re-ranks the stored counts and joins the (static) dictionary.
+new lines only, stored as a delta) under the batch's id, so a micro-batch
+replayed after a restart is recognised and not counted twice. The stored
+table is the running result after every micro-batch. The ranking job then
+refreshes its top k from the previous top k and the words the micro-batch
+touched, and joins the (static) dictionary.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrec.operators import dictionary
+from lexrec.operators.sizing import broadcast_if_small
 from lexrec.operators.words import top_k
 from lexrec.plans.word_jobs import SHIFTED_INNER, WordJob
 from lexrec.plans.word_store import WordCountStore
 from lexrec.session import work_dir
 from lexrec.sources.tables import TEXT_LINES, read_table, table_path
-from lexrec.streaming.sources import run_available, stream_table
+from lexrec.streaming.sources import latest_version, run_available, stream_table
 
 
 class CountMerger:
@@ -33,7 +35,13 @@ class CountMerger:
 
 
 class RankRefresher(CountMerger):
-    """Merge a micro-batch, then rewrite the job's ranking from the stored counts."""
+    """Merge a micro-batch, then refresh the job's ranking incrementally.
+
+    Counts only grow, so a word the micro-batch did not touch and that was not in
+    the previous top k cannot enter it. Only the previous top k and the touched
+    words are looked up in the store (a semi-join the optimizer applies before
+    the store's aggregation), instead of re-ranking every stored word.
+    """
 
     def __init__(self, store: WordCountStore, query: str, job: WordJob, entries: DataFrame, out: str):
         super().__init__(store, query)
@@ -43,9 +51,21 @@ class RankRefresher(CountMerger):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
-        ranking = dictionary.join_top(top_k(self.store.read(), self.job.k), self.entries, self.job.join)
+        touched = self.store.reduce(batch).select("pk")
+        previous = latest_version(self.spark, f"{self.out}/top", batch_id)
+        candidates = touched if previous is None else touched.unionByName(previous.select("pk"))
+        keys = broadcast_if_small(candidates.distinct())
+        totals = self.store.read().join(keys, "pk", "left_semi")
+        top_path = f"{self.out}/top/batch={batch_id}"
+        top_k(totals, self.job.k).write.mode("overwrite").parquet(top_path)
+        top = self.spark.read.parquet(top_path)
+        ranking = dictionary.join_top(top, self.entries, self.job.join)
         ranking.write.mode("overwrite").parquet(f"{self.out}/ranking/batch={batch_id}")
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the highest ``batch=<id>`` folder under ``path``."""

@@ -104,3 +104,31 @@ def test_pane_pairs_over_many_batches(spark, txn, sf001):
         [F.col("received_at").alias("txn_received_at")], [F.col("received_at").alias("car_received_at")],
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_incremental_ranking_over_many_batches(spark, sf001):
+    from lexrec.operators import dictionary
+    from lexrec.plans.word_jobs import SHIFTED_INNER, WordJob, rank_words
+    from lexrec.plans.word_store import WordCountStore
+    from lexrec.sources.tables import TEXT_LINES
+    from lexrec.streaming.sources import run_available, stream_table
+    from lexrec.streaming.words import RankRefresher, latest_batch
+
+    lines = read_table(spark, sf001, "text_lines")
+    lexicon = read_table(spark, sf001, "lexicon_lines")
+    base = tempfile.mkdtemp(prefix="run-")
+    paths = split_in_order(lines, "line_id", f"{base}/parts", parts=6)
+    source, out = f"{base}/in", f"{base}/out"
+    feed(spark, paths, source, 6)
+    # A wide outer ranking makes the top change between micro-batches.
+    job = WordJob("wide", SHIFTED_INNER.steps, ".*", 25, "outer")
+    store = WordCountStore(spark, f"{out}/counts", steps=job.steps, pattern=job.pattern)
+    refresher = RankRefresher(store, "rank", job, dictionary.entries(lexicon), out)
+    run_available(
+        stream_table(spark, source, TEXT_LINES, 1)
+        .writeStream.foreachBatch(refresher)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+    )
+    got = latest_batch(spark, f"{out}/ranking")
+    expected = rank_words(lines, lexicon, job)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
