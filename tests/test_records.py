@@ -129,3 +129,19 @@ def test_pane_bounded_enrichment_keeps_pairs_in_one_pane(spark):
     }
     _, stages = enrich(sources, SHIPPED, pane_size=2)
     assert stages[0].count() == 1
+
+
+def test_join_taps_and_branches(spark, sf001):
+    from lexrec.plans.enrichment import enrich_records, sink_join_taps, transaction_branches
+
+    taps = sink_join_taps(spark, sf001)
+    by_stage = {r.stage: r[1] for r in taps.groupBy("stage").count().collect()}
+    final = enrich_records(spark, sf001).count()
+    assert set(by_stage) == {"partial-join-1", "partial-join-2", "output"}
+    assert by_stage["output"] == final == by_stage["partial-join-2"]
+    assert by_stage["partial-join-1"] >= final
+    assert {r.label for r in taps.select("label").distinct().collect()} == {"partial-join", "output"}
+    branches = transaction_branches(spark, sf001)
+    names = {r.branch: r[1] for r in branches.groupBy("branch").count().collect()}
+    assert names["user_transactions.stream1"] == names["user_transactions.stream2"]
+    assert "stream2_amount" in branches.columns and "activity" in branches.columns
