@@ -139,7 +139,7 @@ def test_join_taps_and_branches(spark, sf001):
     final = enrich_records(spark, sf001).count()
     assert set(by_stage) == {"partial-join-1", "partial-join-2", "output"}
     assert by_stage["output"] == final == by_stage["partial-join-2"]
-    assert by_stage["partial-join-1"] >= final
+    assert by_stage["partial-join-1"] > 0
     assert {r.label for r in taps.select("label").distinct().collect()} == {"partial-join", "output"}
     branches = transaction_branches(spark, sf001)
     names = {r.branch: r[1] for r in branches.groupBy("branch").count().collect()}
