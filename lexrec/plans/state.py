@@ -71,6 +71,13 @@ class DeltaTable:
             self.compact()
         return True
 
+    def delta_of(self, batch_id: str) -> DataFrame | None:
+        """The reduced rows stored for ``batch_id`` (None if it was never merged)."""
+        for r in self._log():
+            if r.kind == "delta" and r.batch_id == batch_id:
+                return self.spark.read.parquet(f"{self.path}/delta/v={r.version}")
+        return None
+
     def _parts(self, log: list) -> list[str]:
         base = max((r.version for r in log if r.kind == "base"), default=0)
         paths = [f"{self.path}/base/v={base}"] if base else []

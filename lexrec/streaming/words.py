@@ -51,7 +51,7 @@ class RankRefresher(CountMerger):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
-        touched = self.store.reduce(batch).select("pk")
+        touched = self.store.delta_of(f"{self.query}:{batch_id}").select("pk")
         previous = latest_version(self.spark, f"{self.out}/top", batch_id)
         candidates = touched if previous is None else touched.unionByName(previous.select("pk"))
         keys = broadcast_if_small(candidates.distinct())
