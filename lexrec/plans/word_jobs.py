@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lexrec.functions.text import (
     WordStep,
     apply_steps,
+    find,
     full_match,
     lower_words,
     replace_literal,
@@ -28,7 +29,7 @@ from lexrec.functions.text import (
 )
 from lexrec.operators import dictionary
 from lexrec.operators.sizing import broadcast_if_small
-from lexrec.operators.words import count_words, top_k, words
+from lexrec.operators.words import count_words, tokenize, top_k, top_k_per_group, words
 from lexrec.session import work_dir
 from lexrec.sinks.labelled import read_labelled, write_labelled, write_table
 from lexrec.sources.tables import read_table
@@ -206,8 +207,6 @@ def run_rank_words_multi(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every token occurrence of the corpus: ``line_id, pos, token``."""
-    from lexrec.operators.words import tokenize
-
     return tokenize(read_table(spark, folder, "text_lines"))
 
 
@@ -234,8 +233,6 @@ def bottom_k_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's 10 most common upper-cased words: ``file_name, rank, pk, hits``."""
-    from lexrec.operators.words import top_k_per_group
-
     lines = read_table(spark, folder, "text_lines")
     counts = count_words(words(lines, steps=(upper_words,), keep=("file_name",)), by=("file_name",))
     return top_k_per_group(counts, ("file_name",), 10).select(
@@ -304,8 +301,6 @@ def comment_word_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_comments_regex(spark: SparkSession, folder: str) -> DataFrame:
     """Comments in which 'eat' is found anywhere (case-sensitive), columns as stored."""
-    from lexrec.functions.text import find
-
     comments = read_table(spark, folder, "comment_records")
     return comments.where(find("comment", "eat"))
 
