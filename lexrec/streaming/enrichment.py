@@ -70,40 +70,85 @@ def rest_of_job(first_result: DataFrame, branches: dict[str, DataFrame], job: En
     return reduce(lambda d, s: s(d), job.post, acc)
 
 
-def stream_enrich_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipped enrichment on transaction and car streams; equals the batch job."""
-    out = work_dir(spark, "stream_enrich_records")
-    raw_txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS)
-    raw_cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS)
+def run_stream_enrichment(
+    spark: SparkSession,
+    txn_source: str,
+    car_source: str,
+    job: EnrichmentJob,
+    out: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run an enrichment job whose joins are all inner on the two streams available
+    under the sources; results are appended to ``out/results``."""
+    raw_txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger)
+    raw_cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger)
     _quarantine(spark, raw_txn, raw_cars, out)
-    result, _ = enrich(_sources(raw_txn, raw_cars), SHIPPED)
+    result, _ = enrich(_sources(raw_txn, raw_cars), job)
     run_available(_file_sink(result, out, "results"))
     return spark.read.parquet(f"{out}/results")
 
 
-def stream_enrich_records_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """The enrichment with a full outer first join on streams; unmatched rows are
-    final at end of input, when the result equals the batch outer enrichment.
+def run_stream_enrichment_outer(
+    spark: SparkSession,
+    txn_source: str,
+    car_source: str,
+    job: EnrichmentJob,
+    out: str,
+    end_of_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run an enrichment job whose first join is full outer on the two streams.
 
     Two stages: the outer join streams into an intermediate table (its unmatched
     rows written once the end marker arrives), and that table is streamed into
-    the remaining inner join, so each stage has one kind of join state.
+    the remaining joins, so each stage has one kind of join state.
     """
-    out = work_dir(spark, "stream_enrich_records_outer")
     prepare_marker_folder(spark, f"{out}/markers")
-    raw_txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS)
-    raw_cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS)
-    _quarantine(spark, raw_txn, raw_cars, out)
 
-    def first_stage():
-        branches = branch_fan_out(_sources(raw_txn, raw_cars), SHIPPED_OUTER)
-        run_available(_file_sink(first_join_outer(spark, branches, SHIPPED_OUTER, f"{out}/markers"), out, "first_join"))
+    def sources() -> dict[str, DataFrame]:
+        raw_txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger)
+        raw_cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger)
+        return _sources(raw_txn, raw_cars)
 
+    def first_stage():
+        branches = branch_fan_out(sources(), job)
+        run_available(_file_sink(first_join_outer(spark, branches, job, f"{out}/markers"), out, "first_join"))
+
+    _quarantine(
+        spark,
+        stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger),
+        stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger),
+        out,
+    )
     first_stage()
-    mark_end_of_input(spark, f"{out}/markers")
-    first_stage()
+    if end_of_input:
+        mark_end_of_input(spark, f"{out}/markers")
+        first_stage()
     schema = spark.read.parquet(f"{out}/first_join").schema
     first = spark.readStream.schema(schema).parquet(f"{out}/first_join")
-    branches = branch_fan_out(_sources(raw_txn, raw_cars), SHIPPED_OUTER)
-    run_available(_file_sink(rest_of_job(first, branches, SHIPPED_OUTER), out, "results"))
+    branches = branch_fan_out(sources(), job)
+    run_available(_file_sink(rest_of_job(first, branches, job), out, "results"))
     return spark.read.parquet(f"{out}/results")
+
+
+def stream_enrich_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipped enrichment on transaction and car streams; equals the batch job."""
+    return run_stream_enrichment(
+        spark,
+        table_path(folder, "txn_records"),
+        table_path(folder, "car_records"),
+        SHIPPED,
+        work_dir(spark, "stream_enrich_records"),
+    )
+
+
+def stream_enrich_records_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment with a full outer first join on streams; unmatched rows are
+    final at end of input, when the result equals the batch outer enrichment."""
+    return run_stream_enrichment_outer(
+        spark,
+        table_path(folder, "txn_records"),
+        table_path(folder, "car_records"),
+        SHIPPED_OUTER,
+        work_dir(spark, "stream_enrich_records_outer"),
+    )

@@ -132,3 +132,32 @@ def test_incremental_ranking_over_many_batches(spark, sf001):
     got = latest_batch(spark, f"{out}/ranking")
     expected = rank_words(lines, lexicon, job)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("outer", [False, True])
+def test_enrichment_over_many_batches(spark, txn, sf001, outer):
+    from lexrec.plans.enrichment import enrich_records, enrich_records_outer
+    from lexrec.plans.enrichment import SHIPPED, SHIPPED_OUTER
+    from lexrec.streaming.enrichment import run_stream_enrichment, run_stream_enrichment_outer
+
+    cars = read_table(spark, sf001, "car_records")
+    base = tempfile.mkdtemp(prefix="run-")
+    txn_parts = split_in_order(txn, "received_at", f"{base}/tparts")
+    car_parts = split_in_order(cars, "received_at", f"{base}/cparts")
+    tsrc, csrc, out = f"{base}/tin", f"{base}/cin", f"{base}/out"
+    feed(spark, txn_parts, tsrc, 2)
+    feed(spark, car_parts, csrc, 2)
+    if outer:
+        run_stream_enrichment_outer(spark, tsrc, csrc, SHIPPED_OUTER, out, end_of_input=False, max_files_per_trigger=1)
+    else:
+        run_stream_enrichment(spark, tsrc, csrc, SHIPPED, out, max_files_per_trigger=1)
+    feed(spark, txn_parts[2:], tsrc, 2)
+    feed(spark, car_parts[2:], csrc, 2)
+    if outer:
+        got = run_stream_enrichment_outer(spark, tsrc, csrc, SHIPPED_OUTER, out, max_files_per_trigger=1)
+        expected = enrich_records_outer(spark, sf001)
+    else:
+        got = run_stream_enrichment(spark, tsrc, csrc, SHIPPED, out, max_files_per_trigger=1)
+        expected = enrich_records(spark, sf001)
+    got = got.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
