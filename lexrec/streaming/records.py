@@ -108,15 +108,16 @@ def stream_quarantine_cars(spark: SparkSession, folder: str) -> DataFrame:
     return _run_split(spark, table_path(folder, "car_records"), CAR_RECORDS, out, writer, "quarantine")
 
 
-def stream_dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The transaction stream without re-delivered rows, however late the copy arrives.
+def run_dedupe_stream(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Pass each distinct transaction under ``source`` once, appending to ``out/rows``.
 
     Rows equal in (id, received_at) are identical copies, so that pair is the
     de-duplication key the state keeps; there is no watermark, so a copy is
     recognised at any distance.
     """
-    out = work_dir(spark, "stream_dedupe_transactions")
-    passed = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS).dropDuplicates(
+    passed = stream_table(spark, source, TXN_RECORDS, max_files_per_trigger).dropDuplicates(
         ["id", "received_at"]
     )
     run_available(
@@ -127,6 +128,11 @@ def stream_dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TXN_RECORDS).parquet(f"{out}/rows")
 
 
+def stream_dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction stream without re-delivered rows, however late the copy arrives."""
+    return run_dedupe_stream(spark, table_path(folder, "txn_records"), work_dir(spark, "stream_dedupe_transactions"))
+
+
 class UpsertWriter:
     """``foreachBatch`` function merging each micro-batch into a current-state table."""
 
@@ -164,17 +170,18 @@ def stream_upsert_cars(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def stream_join_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction and car streams joined on id = car_id without a time bound.
+def run_inner_join_stream(
+    spark: SparkSession, txn_source: str, car_source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Join the transaction and car streams on id = car_id without a time bound.
 
     Both sides stay in the join state, so a pair is found whenever its second
     row arrives; each pair is written once by the file sink.
     """
-    out = work_dir(spark, "stream_join_inner")
-    txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS).select(
+    txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
         "id", "email", "amount", F.col("received_at").alias("txn_received_at")
     )
-    cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS).select(
+    cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
         "car_id", "car_make", "cost", F.col("received_at").alias("car_received_at")
     )
     pairs = txn.join(cars, F.col("id") == F.col("car_id")).select(
@@ -188,6 +195,13 @@ def stream_join_inner(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows")
 
 
+def stream_join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction and car streams joined on id = car_id, every pair once, late rows included."""
+    return run_inner_join_stream(
+        spark, table_path(folder, "txn_records"), table_path(folder, "car_records"), work_dir(spark, "stream_join_inner")
+    )
+
+
 def outer_join_stream(
     spark: SparkSession, txn: DataFrame, cars: DataFrame, marker_folder: str
 ) -> DataFrame:
@@ -203,17 +217,23 @@ def outer_join_stream(
     ).select("id", "txn_received_at", "car_id", "car_received_at")
 
 
-def stream_join_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Transaction and car streams fully outer-joined on id = car_id; unmatched rows
-    appear once, when input ends."""
-    out = work_dir(spark, "stream_join_outer")
+def run_outer_join_stream(
+    spark: SparkSession,
+    txn_source: str,
+    car_source: str,
+    out: str,
+    end_of_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Fully outer-join the transaction and car streams on id = car_id; with
+    ``end_of_input``, mark the end so that unmatched rows are written once."""
     prepare_marker_folder(spark, f"{out}/markers")
 
     def start():
-        txn = stream_table(spark, table_path(folder, "txn_records"), TXN_RECORDS).select(
+        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
             "id", F.col("received_at").alias("txn_received_at")
         )
-        cars = stream_table(spark, table_path(folder, "car_records"), CAR_RECORDS).select(
+        cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
             "car_id", F.col("received_at").alias("car_received_at")
         )
         rows = outer_join_stream(spark, txn, cars, f"{out}/markers")
@@ -224,11 +244,20 @@ def stream_join_outer(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     start()
-    mark_end_of_input(spark, f"{out}/markers")
-    start()
+    if end_of_input:
+        mark_end_of_input(spark, f"{out}/markers")
+        start()
     return spark.read.parquet(f"{out}/rows")
 
 
+def stream_join_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction and car streams fully outer-joined on id = car_id; unmatched rows
+    appear once, when input ends."""
+    return run_outer_join_stream(
+        spark, table_path(folder, "txn_records"), table_path(folder, "car_records"), work_dir(spark, "stream_join_outer")
+    )
+
+
 class PanePairer:
     """``foreachBatch`` function pairing left and right rows of one key inside panes.
 

@@ -161,3 +161,37 @@ def test_enrichment_over_many_batches(spark, txn, sf001, outer):
         expected = enrich_records(spark, sf001)
     got = got.select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_dedupe_and_joins_over_many_batches(spark, txn, sf001):
+    from lexrec.plans.records import dedupe_transactions
+    from lexrec.streaming.records import run_dedupe_stream, run_inner_join_stream, run_outer_join_stream
+
+    cars = read_table(spark, sf001, "car_records")
+    base = tempfile.mkdtemp(prefix="run-")
+    txn_parts = split_in_order(txn, "received_at", f"{base}/tparts")
+    car_parts = split_in_order(cars, "received_at", f"{base}/cparts")
+    tsrc, csrc = f"{base}/tin", f"{base}/cin"
+    feed(spark, txn_parts, tsrc, 2)
+    feed(spark, car_parts, csrc, 2)
+    for name, run in [("d", lambda o: run_dedupe_stream(spark, tsrc, o, 1)),
+                      ("i", lambda o: run_inner_join_stream(spark, tsrc, csrc, o, 1)),
+                      ("o", lambda o: run_outer_join_stream(spark, tsrc, csrc, o, False, 1))]:
+        run(f"{base}/{name}")
+    feed(spark, txn_parts[2:], tsrc, 2)
+    feed(spark, car_parts[2:], csrc, 2)
+    deduped = run_dedupe_stream(spark, tsrc, f"{base}/d", 1)
+    inner = run_inner_join_stream(spark, tsrc, csrc, f"{base}/i", 1)
+    outer = run_outer_join_stream(spark, tsrc, csrc, f"{base}/o", True, 1)
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(deduped, dedupe_transactions(spark, sf001))
+    t = txn.select("id", "email", "amount", F.col("received_at").alias("txn_received_at"))
+    c = cars.select("car_id", "car_make", "cost", F.col("received_at").alias("car_received_at"))
+    assert same(inner, t.join(c, F.col("id") == F.col("car_id")).select(*inner.columns))
+    full = t.select("id", "txn_received_at").join(
+        c.select("car_id", "car_received_at"), F.col("id") == F.col("car_id"), "full"
+    )
+    assert same(outer, full.select(*outer.columns))
