@@ -67,7 +67,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     stays part of its text.
     """
     return spark.read.option("lineSep", "\n").text(path).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text")
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text")
     )
 
 
