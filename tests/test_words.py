@@ -101,3 +101,16 @@ def test_outer_join_sentinels(spark):
     entries = spark.createDataFrame([(1, "A", "x"), (2, "A", "y"), (3, "C", "z")], "line_no long, pk string, att string")
     got = sorted(map(tuple, dictionary.join_top(top, entries, "outer").collect()))
     assert got == [("A", 5, "x"), ("A", 5, "y"), ("B", 2, "null"), ("C", -1, "z")]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from lexrec.operators.sizing import broadcast_if_small
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    hinted = facts.join(broadcast_if_small(small, max_rows=10), "k")
+    plain = facts.join(broadcast_if_small(big, max_rows=10), "k")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted.count() == 5 and plain.count() == 50
