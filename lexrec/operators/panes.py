@@ -90,6 +90,22 @@ def assign_windows(df: DataFrame, order: list[str], size: int, window: str = "wi
     return assign_panes(df, [], order, size, pane=window)
 
 
+def pane_pairs(panes: DataFrame, key: str, pane: str, side: str, left: str, right: str) -> DataFrame:
+    """Every (left, right) pair of rows sharing ``key`` and ``pane``.
+
+    A pane holds at most its size of rows, so its two lists are small and bounded;
+    grouping once by (key, pane) replaces a self-join of the numbered rows.
+    """
+    grouped = panes.groupBy(key, pane).agg(
+        F.collect_list(F.when(F.col(side) == 0, F.col(left))).alias("__ls"),
+        F.collect_list(F.when(F.col(side) == 1, F.col(right))).alias("__rs"),
+    )
+    pairs = F.flatten(
+        F.transform("__ls", lambda lrow: F.transform("__rs", lambda rrow: F.struct(lrow.alias("l"), rrow.alias("r"))))
+    )
+    return grouped.select(key, pane, F.explode(pairs).alias("__p"))
+
+
 def join_within_panes(
     left: DataFrame,
     right: DataFrame,
@@ -97,8 +113,8 @@ def join_within_panes(
     right_key: str,
     time: str,
     size: int,
-    left_cols: list[str],
-    right_cols: list[str],
+    left_cols: list,
+    right_cols: list,
 ) -> DataFrame:
     """Pair left and right rows of one key only when they fall in the same pane.
 
@@ -116,8 +132,5 @@ def join_within_panes(
     )
     both = lhs.unionByName(rhs, allowMissingColumns=True).where(F.col("__k").isNotNull())
     panes = assign_panes(both, ["__k"], ["__t", "__side"], size)
-    lp = panes.where(F.col("__side") == 0).select("__k", "pane", "__l")
-    rp = panes.where(F.col("__side") == 1).select("__k", "pane", "__r")
-    return lp.join(rp, ["__k", "pane"]).select(
-        F.col("__k").alias(left_key), "pane", "__l.*", "__r.*"
-    )
+    pairs = pane_pairs(panes, "__k", "pane", "__side", "__l", "__r")
+    return pairs.select(F.col("__k").alias(left_key), "pane", "__p.l.*", "__p.r.*")

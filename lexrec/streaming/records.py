@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexrec.functions.numeric import AMOUNT_OK_SQL, AMOUNT_TEXT_SQL
 from lexrec.functions.numeric import clean_currency, epoch_millis_to_time
 from lexrec.operators import validate
-from lexrec.operators.panes import number_rows
+from lexrec.operators.panes import number_rows, pane_pairs
 from lexrec.plans.state import CurrentStateTable
 from lexrec.session import work_dir
 from lexrec.sources.tables import CAR_RECORDS, TXN_RECORDS, table_path
@@ -304,12 +304,13 @@ class PanePairer:
         sizes = seq.groupBy("k", "pane").agg(F.count(F.lit(1)).alias("n"))
         closed = sizes.where(F.lit(True) if ended else F.col("n") == self.size).select("k", "pane")
         done = seq.join(closed, ["k", "pane"], "left_semi")
-        pairs = done.where("side = 0").select("k", "pane", F.col("t").alias("txn_received_at")).join(
-            done.where("side = 1").select("k", "pane", F.col("t").alias("car_received_at")), ["k", "pane"]
-        )
-        pairs.select(F.col("k").alias("id"), "pane", "txn_received_at", "car_received_at").write.mode(
-            "overwrite"
-        ).parquet(f"{self.out}/rows/batch={batch_id}")
+        pairs = pane_pairs(done, "k", "pane", "side", "t", "t")
+        pairs.select(
+            F.col("k").alias("id"),
+            "pane",
+            F.col("__p.l").alias("txn_received_at"),
+            F.col("__p.r").alias("car_received_at"),
+        ).write.mode("overwrite").parquet(f"{self.out}/rows/batch={batch_id}")
         seq.join(closed, ["k", "pane"], "left_anti").write.mode("overwrite").parquet(
             f"{self.out}/open/batch={batch_id}"
         )
