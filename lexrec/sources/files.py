@@ -45,14 +45,14 @@ CAR_CSV = StructType(
 )
 
 # Fields are kept exactly: no white space is trimmed on reading or writing.
-_CSV_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_CSV_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -85,13 +85,13 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A CSV field has no NULL text: an empty text field is read as ``''``.
     """
-    df = spark.read.options(**_CSV_OPTIONS).schema(TXN_CSV).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(TXN_CSV).csv(path)
     return df.fillna("", subset=_text_fields(TXN_CSV))
 
 
 def read_cars_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed scan of vehicle CSV files; an empty text field is read as ``''``."""
-    df = spark.read.options(**_CSV_OPTIONS).schema(CAR_CSV).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(CAR_CSV).csv(path)
     return df.fillna("", subset=_text_fields(CAR_CSV))
 
 
@@ -102,7 +102,7 @@ def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
     the text columns are filled with ``''``.
     """
     df = (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .schema(COMMENT_RECORDS)
         .csv(path)
@@ -112,9 +112,9 @@ def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_comments_csv(df: DataFrame, path: str) -> None:
     """Write comments in the CSV form ``read_comments_csv`` reads back exactly."""
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).option("quoteAll", "true").csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("quoteAll", "true").csv(path)
 
 
 def write_records_csv(df: DataFrame, path: str) -> None:
     """Write typed records as CSV in their column order, fields kept exactly."""
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexrec.sources.files import CSV_READ_OPTIONS
+
 # Control time of every data row, and of an end-of-input marker.
 DATA_TIME = datetime(1970, 1, 2, tzinfo=timezone.utc)
 END_TIME = datetime(2200, 1, 1, tzinfo=timezone.utc)
@@ -32,8 +34,14 @@ def as_stream_path(path: str) -> str:
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read files under ``path`` as a stream with the declared ``schema``."""
+    """Read files under ``path`` as a stream with the declared ``schema``.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header line and are read
+    with the same exact-field options as the batch CSV readers.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(as_stream_path(path))
