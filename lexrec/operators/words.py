@@ -37,12 +37,16 @@ def words(
     """One row per token, transformed by ``steps`` and kept if ``pattern`` fully matches.
 
     The column is ``word``. Filtering before counting keeps the shuffle small.
+    The steps and the test run on each line's token array before it is exploded,
+    so every word is transformed once (a filter over a projected column would be
+    pushed below the projection and evaluate the steps twice).
     """
-    tokens = lines.select(*keep, F.explode(word_tokens(F.col(text))).alias("token"))
-    out = tokens.select(*keep, apply_steps(F.col("token"), steps).alias("word"))
+    tokens = word_tokens(F.col(text))
+    if steps:
+        tokens = F.transform(tokens, lambda token: apply_steps(token, steps))
     if pattern is not None:
-        out = out.where(full_match(F.col("word"), pattern))
-    return out
+        tokens = F.filter(tokens, lambda word: full_match(word, pattern))
+    return lines.select(*keep, F.explode(tokens).alias("word"))
 
 
 def count_words(words_df: DataFrame, word: str = "word", by: tuple[str, ...] = ()) -> DataFrame:
