@@ -89,6 +89,9 @@ class DeltaTable:
         paths = self._parts(self._log())
         if not paths:
             return self.empty()
+        if len(paths) == 1:
+            # A base or a single delta is already reduced.
+            return self.spark.read.parquet(paths[0])
         return self.combine(self.spark.read.parquet(*paths))
 
     def compact(self) -> None:
