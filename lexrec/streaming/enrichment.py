@@ -27,6 +27,7 @@ from lexrec.streaming.sources import (
     END,
     mark_end_of_input,
     prepare_marker_folder,
+    run_all_available,
     run_available,
     stream_table,
     with_end_marker,
@@ -41,9 +42,15 @@ def _file_sink(df: DataFrame, out: str, name: str):
     )
 
 
+def _quarantine_writers(raw_txn: DataFrame, raw_cars: DataFrame, out: str) -> list:
+    return [
+        _file_sink(validate.quarantined_transactions(raw_txn), out, "quarantine_transactions"),
+        _file_sink(validate.quarantined_cars(raw_cars), out, "quarantine_cars"),
+    ]
+
+
 def _quarantine(spark: SparkSession, raw_txn: DataFrame, raw_cars: DataFrame, out: str) -> None:
-    run_available(_file_sink(validate.quarantined_transactions(raw_txn), out, "quarantine_transactions"))
-    run_available(_file_sink(validate.quarantined_cars(raw_cars), out, "quarantine_cars"))
+    run_all_available(_quarantine_writers(raw_txn, raw_cars, out))
 
 
 def _sources(raw_txn: DataFrame, raw_cars: DataFrame) -> dict[str, DataFrame]:
@@ -82,9 +89,8 @@ def run_stream_enrichment(
     under the sources; results are appended to ``out/results``."""
     raw_txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger)
     raw_cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger)
-    _quarantine(spark, raw_txn, raw_cars, out)
     result, _ = enrich(_sources(raw_txn, raw_cars), job)
-    run_available(_file_sink(result, out, "results"))
+    run_all_available([*_quarantine_writers(raw_txn, raw_cars, out), _file_sink(result, out, "results")])
     return spark.read.parquet(f"{out}/results")
 
 

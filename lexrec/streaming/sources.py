@@ -105,3 +105,12 @@ def run_available(writer, name: str | None = None):
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def run_all_available(writers: list) -> list:
+    """Start several stream writers on everything available now, so that they run side
+    by side, and wait until all have finished."""
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    for q in queries:
+        q.awaitTermination()
+    return queries
