@@ -4,10 +4,11 @@
   tasks, with a configurable relative standard deviation.
 * Heavy hitters: Misra-Gries summaries (mergeable, Agarwal et al., "Mergeable
   Summaries", PODS 2012). Each task keeps at most ``capacity`` counters over its
-  Arrow batches; a counter underestimates its word's count in that task by at
-  most ``n_task / (capacity + 1)``. Summing the task summaries by word (a
-  shuffle of at most ``capacity`` rows per task) gives estimates that
-  underestimate by at most ``N / (capacity + 1)`` over the whole input.
+  Arrow batches, counted with Arrow's ``value_counts``; a counter underestimates
+  its word's count in that task by at most ``n_task / (capacity + 1)``. Summing
+  the task summaries by word (a shuffle of at most ``capacity`` rows per task)
+  gives estimates that underestimate by at most ``N / (capacity + 1)`` over the
+  whole input.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +27,21 @@ def approx_distinct(words_df: DataFrame, word: str = "word", rsd: float = 0.01)
     return words_df.agg(F.approx_count_distinct(word, rsd=rsd).cast("double").alias("distinct_words"))
 
 
-def _misra_gries(capacity: int, word: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+def _misra_gries(capacity: int):
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = pd.Series(dtype="float64")
         for batch in batches:
-            counters = counters.add(batch[word].value_counts(), fill_value=0)
+            counted = pc.value_counts(batch.column(0))
+            counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False),
+                index=counted.field("values").to_pandas(),
+            )
+            counters = counters.add(counts, fill_value=0)
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"pk": counters.index.astype(str), "hits": counters.to_numpy(dtype="int64")})
+        summary = pd.DataFrame({"pk": counters.index.astype(str), "hits": counters.to_numpy(dtype="int64")})
+        yield pa.RecordBatch.from_pandas(summary, preserve_index=False)
 
     return summarize
 
@@ -40,7 +49,7 @@ def _misra_gries(capacity: int, word: str):
 def heavy_hitters(words_df: DataFrame, word: str = "word", capacity: int = 2000) -> DataFrame:
     """Misra-Gries estimates ``pk, hits`` (lower bounds) for at most
     ``capacity`` words per task, merged across tasks."""
-    summaries = words_df.select(word).mapInPandas(_misra_gries(capacity, word), "pk string, hits long")
+    summaries = words_df.select(word).mapInArrow(_misra_gries(capacity), "pk string, hits long")
     return summaries.groupBy("pk").agg(F.sum("hits").alias("hits"))
 
 

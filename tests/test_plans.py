@@ -6,7 +6,7 @@ import pytest
 
 from lexrec.plans import enrichment, records, windows, word_jobs
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
 JOBS = {
     "word_counts": word_jobs.word_counts,
