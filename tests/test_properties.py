@@ -40,3 +40,22 @@ def test_clean_currency_matches_python(spark, amounts):
         text = a.replace("$", "").strip(WHITE)
         ok = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", text) is not None
         assert got[i] == (float(text) if ok else None)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 50)), min_size=1, max_size=120),
+    st.integers(1, 9),
+)
+def test_numbering_matches_brute_force_under_any_partitioning(spark, rows, partitions):
+    from lexrec.operators.panes import number_rows
+
+    # A unique sequence number makes the order total, so the expected ranks are exact.
+    data = [(k, v, i) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, v int, i long").repartition(partitions)
+    got = {r.i: r.rank for r in number_rows(df, ["v", "i"], ["k"]).collect()}
+    expected = {}
+    for key in {k for k, _, _ in data}:
+        ordered = sorted((v, i) for k, v, i in data if k == key)
+        expected.update({i: n + 1 for n, (_, i) in enumerate(ordered)})
+    assert got == expected
