@@ -95,3 +95,15 @@ def test_delta_tables_compact_without_changing_results(spark):
     assert got["common"] == 40 and got["w0"] == 6 and got["x0"] == 14
     store.compact()
     assert dict((r.pk, r.hits) for r in store.read().collect()) == got
+
+
+def test_unlogged_delta_from_a_crash_is_ignored(spark):
+    rows = [r for b in BATCHES for r in txn_rows(b)]
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="run-") + "/t", "id")
+    assert table.merge(spark.createDataFrame(rows[:4], TXN_RECORDS), "first")
+    # A crash after writing the next delta but before logging it leaves an orphan folder.
+    orphan = spark.createDataFrame(rows[4:], TXN_RECORDS)
+    orphan.write.parquet(f"{table.path}/delta/v=2")
+    assert table.read().count() == 4
+    assert table.merge(spark.createDataFrame(rows[4:], TXN_RECORDS), "second")
+    assert table.read().count() == 9
