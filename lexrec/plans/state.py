@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexrec.operators.versions import latest_by_key
+from lexrec.sources.tables import read_existing
 
 _LOG = StructType(
     [
@@ -47,10 +48,8 @@ class DeltaTable:
         raise NotImplementedError
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(_LOG).parquet(f"{self.path}/_log").collect()
-        except Exception:
-            return []
+        log = read_existing(self.spark, f"{self.path}/_log", _LOG)
+        return log.collect() if log else []
 
     def _append_log(self, batch_id: str, version: int, kind: str) -> None:
         self.spark.createDataFrame([(batch_id, version, kind)], _LOG).write.mode("append").parquet(

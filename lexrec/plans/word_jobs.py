@@ -75,9 +75,9 @@ def run_word_job(
     bad dictionary lines to ``out/rejects``; returns the written result."""
     if lexicon is not None and job.join != "none":
         write_labelled(dictionary.rejects(lexicon), f"{out}/rejects", job.name)
-    write_labelled(rank_words(lines, lexicon, job), f"{out}/results", job.name)
-    columns = ["pk", "hits"] if job.join == "none" else ["pk", "hits", "att"]
-    return read_labelled(spark, f"{out}/results", job.name, columns)
+    ranked = rank_words(lines, lexicon, job)
+    write_labelled(ranked, f"{out}/results", job.name)
+    return read_labelled(spark, f"{out}/results", job.name, schema=ranked.schema)
 
 
 def rank_words_multi(lines: DataFrame, lexicon: DataFrame, jobs: tuple[WordJob, ...]) -> DataFrame:
@@ -202,7 +202,7 @@ def run_rank_words_multi(spark: SparkSession, folder: str) -> DataFrame:
         .partitionBy("label")
         .parquet(f"{out}/results")
     )
-    return spark.read.parquet(f"{out}/results").select("job", "pk", "hits", "att")
+    return spark.read.schema(result.schema).parquet(f"{out}/results").select("job", "pk", "hits", "att")
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:

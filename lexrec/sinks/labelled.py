@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_labelled(df: DataFrame, path: str, label: str) -> None:
@@ -24,9 +25,16 @@ def write_labelled(df: DataFrame, path: str, label: str) -> None:
     )
 
 
-def read_labelled(spark: SparkSession, path: str, label: str, columns: list[str] | None = None) -> DataFrame:
-    """The rows written under ``label``, without the label column."""
-    df = spark.read.parquet(path).where(F.col("label") == label).drop("label")
+def read_labelled(
+    spark: SparkSession, path: str, label: str, columns: list[str] | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The rows written under ``label``, without the label column.
+
+    A table without any row has no files to tell its columns; with the ``schema`` of
+    what was written it reads as empty.
+    """
+    reader = spark.read.schema(StructType([*schema.fields, StructField("label", StringType())])) if schema else spark.read
+    df = reader.parquet(path).where(F.col("label") == label).drop("label")
     return df.select(*columns) if columns else df
 
 
