@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexrec.sources.files import CSV_READ_OPTIONS
+from lexrec.sources.tables import read_existing
 
 # Control time of every data row, and of an end-of-input marker.
 DATA_TIME = datetime(1970, 1, 2, tzinfo=timezone.utc)
@@ -88,16 +90,13 @@ def with_end_marker(
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the highest ``batch=<id>`` folder under ``path`` (below ``before``), or None."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
+    versions = read_existing(spark, path)
+    if versions is None:
         return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    last = versions.agg(F.max("batch")).collect()[0][0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{path}/batch={last}")
+    # The folders' names tell, not the rows: a version may rightly be empty.
+    found = {int(m[1]) for file in versions.inputFiles() if (m := re.search(r"/batch=(\d+)/", file))}
+    found = {batch for batch in found if before is None or batch < before}
+    return spark.read.parquet(f"{path}/batch={max(found)}") if found else None
 
 
 def run_available(writer, name: str | None = None):

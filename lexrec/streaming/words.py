@@ -11,7 +11,6 @@ touched, and joins the (static) dictionary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexrec.operators import dictionary
 from lexrec.operators.sizing import broadcast_if_small
@@ -69,9 +68,7 @@ class RankRefresher(CountMerger):
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the highest ``batch=<id>`` folder under ``path``."""
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch")).collect()[0][0]
-    return df.where(F.col("batch") == last).drop("batch")
+    return latest_version(spark, path)
 
 
 def run_word_count_stream(

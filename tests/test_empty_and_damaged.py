@@ -8,6 +8,7 @@ import pytest
 
 from lexrec.plans.state import CurrentStateTable
 from lexrec.plans.word_jobs import SHIPPED_JOBS, run_word_job
+from lexrec.streaming.sources import latest_version
 
 
 def test_a_ranking_without_words_is_empty(spark, tmp_path):
@@ -28,3 +29,13 @@ def test_an_unreadable_log_stops_the_merge(spark, tmp_path):
     with pytest.raises(Exception):
         table.merge(batch, "second")
     assert spark.read.parquet(f"{table.path}/delta/v=1").count() == 1
+
+
+def test_an_empty_version_is_the_latest(spark, tmp_path):
+    path = str(tmp_path / "versions")
+    assert latest_version(spark, path) is None
+    spark.range(3).write.parquet(f"{path}/batch=0")
+    spark.range(0).write.parquet(f"{path}/batch=1")
+    assert latest_version(spark, path).count() == 0
+    assert latest_version(spark, path, before=1).count() == 3
+    assert latest_version(spark, path, before=0) is None
