@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "top_k_words": word_jobs.top_k_words,
     "bottom_k_words": word_jobs.bottom_k_words,
     "top_words_per_file": word_jobs.top_words_per_file,
+    "distinctive_words_per_file": word_jobs.distinctive_words_per_file,
     "word_job_shifted_inner": word_jobs.word_job_shifted_inner,
     "word_job_lower_plain": word_jobs.word_job_lower_plain,
     "word_job_upper_outer": word_jobs.word_job_upper_outer,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "transaction_branches": enrichment.transaction_branches,
     "enrich_records": enrichment.enrich_records,
     "enrich_records_outer": enrichment.enrich_records_outer,
+    "enrich_records_without_joins": enrichment.enrich_records_without_joins,
     "enrich_latest_records": enrichment.enrich_latest_records,
     "enrich_records_in_panes": enrichment.enrich_records_in_panes,
     "sink_join_taps": enrichment.sink_join_taps,

@@ -39,7 +39,8 @@ def _misra_gries(capacity: int):
             counters = counters.add(counts, fill_value=0)
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
+                # Words tied at the cut stay, at zero, so that equally common words are not all lost.
+                counters = counters.nlargest(capacity) - cut
         summary = pd.DataFrame({"pk": counters.index.astype(str), "hits": counters.to_numpy(dtype="int64")})
         yield pa.RecordBatch.from_pandas(summary, preserve_index=False)
 

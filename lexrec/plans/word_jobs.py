@@ -28,7 +28,6 @@ from lexrec.functions.text import (
     word_tokens,
 )
 from lexrec.operators import dictionary
-from lexrec.operators.sizing import broadcast_if_small
 from lexrec.operators.words import count_words, tokenize, top_k, top_k_per_group, words
 from lexrec.session import work_dir
 from lexrec.sinks.labelled import read_labelled, write_labelled, write_table
@@ -240,6 +239,32 @@ def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinctive_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's 10 keywords: ``file_name, rank, pk, hits, keyness``.
+
+    Keyness is the log-likelihood ratio of a lower-cased word's count in the file against
+    all other files. Only words that are more frequent in the file take part.
+    """
+    lines = read_table(spark, folder, "text_lines")
+    counted = count_words(words(lines, steps=(lower_words,), keep=("file_name",)), by=("file_name",))
+    # Counted once, then read for the totals per word, per file and of the corpus.
+    out = f"{work_dir(spark, 'distinctive_words')}/counts"
+    write_table(counted, out)
+    counts = spark.read.parquet(out)
+    per_word = counts.groupBy("pk").agg(F.sum("hits").alias("of_word"))
+    per_file = counts.groupBy(F.col("file_name").alias("file")).agg(F.sum("hits").alias("of_file"))
+    whole = counts.agg(F.sum("hits")).scalar()
+    joined = counts.join(per_word, "pk").join(per_file, F.col("file_name").eqNullSafe(F.col("file"))).withColumn("whole", whole)
+    a, c = F.col("hits").cast("double"), F.col("of_file").cast("double")
+    b, d = F.col("of_word") - a, F.col("whole") - c
+    share = F.col("of_word") / F.col("whole")
+    elsewhere = F.when(b > 0, b * F.log(b / (d * share))).otherwise(0.0)
+    scored = joined.where(a * d > b * c).withColumn("keyness", 2 * (a * F.log(a / (c * share)) + elsewhere))
+    best = Window.partitionBy("file_name").orderBy(F.round("keyness", 6).desc(), "pk")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where("rank <= 10")
+    return ranked.select("file_name", "rank", "pk", "hits", "keyness")
+
+
 def load_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the dictionary into ``line_no, pk, att``; bad lines go to a rejects table."""
     lexicon = read_table(spark, folder, "lexicon_lines")
@@ -265,14 +290,11 @@ def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each dictionary key among the upper-cased tokens, 0 if none.
 
-    Tokens are first semi-joined with the dictionary's distinct keys, so only
-    dictionary words are counted and shuffled. The key set is broadcast only
-    after a bounded count proves it small; otherwise the semi-join shuffles.
+    Words are counted first, so that the join meets one row for each distinct word.
     """
     lines, lexicon = _inputs(spark, folder)
     entries = dictionary.entries(lexicon)
-    keys = broadcast_if_small(entries.select(F.col("pk").alias("word")).distinct())
-    hits = count_words(words(lines, steps=(upper_words,)).join(keys, "word", "left_semi"))
+    hits = count_words(words(lines, steps=(upper_words,)))
     return (
         entries.join(hits, "pk", "left")
         .select("line_no", "pk", "att", F.coalesce("hits", F.lit(0).cast("long")).alias("hits"))
@@ -280,16 +302,10 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dictionary_lookup_all_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Dictionary values for every shifted word containing I, with no top-k cut.
-
-    As in ``dictionary_coverage``, words are reduced to dictionary keys before
-    they are counted.
-    """
+    """Dictionary values for every shifted word containing I, with no top-k cut."""
     lines, lexicon = _inputs(spark, folder)
     entries = dictionary.entries(lexicon)
-    keys = broadcast_if_small(entries.select(F.col("pk").alias("word")).distinct())
-    shifted = words(lines, steps=SHIFTED_INNER.steps, pattern=SHIFTED_INNER.pattern)
-    hits = count_words(shifted.join(keys, "word", "left_semi"))
+    hits = count_words(words(lines, steps=SHIFTED_INNER.steps, pattern=SHIFTED_INNER.pattern))
     return hits.join(entries, "pk").select("pk", "hits", "att")
 
 
@@ -346,6 +362,22 @@ SELECT file_name, CAST(rn AS INTEGER) AS rank, pk, hits FROM (
   FROM (SELECT file_name, upper(token) AS pk, count(*) AS hits FROM {_TOKENS} GROUP BY 1, 2)
 ) WHERE rn <= 10
 """
+DISTINCTIVE_WORDS_PER_FILE_SQL = f"""
+WITH n AS (SELECT file_name, lower(token) AS pk, count(*) AS a FROM {_TOKENS} GROUP BY 1, 2),
+t AS (
+  SELECT *, sum(a) OVER (PARTITION BY pk) - a AS b, sum(a) OVER (PARTITION BY file_name) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY file_name) AS d
+  FROM n
+), k AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                 + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS keyness
+  FROM (SELECT file_name, pk, a::DOUBLE AS a, b::DOUBLE AS b, c::DOUBLE AS c, d::DOUBLE AS d FROM t)
+  WHERE a * d > b * c
+)
+SELECT file_name, CAST(rn AS INTEGER) AS rank, pk, CAST(a AS BIGINT) AS hits, keyness FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(keyness, 6) DESC, pk) AS rn FROM k
+) WHERE rn <= 10
+"""
 WORD_JOB_SHIFTED_INNER_SQL = f"SELECT t.pk, t.hits, d.att FROM {_top(_JOB1_WORDS)} t JOIN {_ENTRIES} d ON t.pk = d.pk"
 WORD_JOB_LOWER_PLAIN_SQL = f"SELECT pk, hits FROM {_top(_JOB2_WORDS)}"
 WORD_JOB_UPPER_OUTER_SQL = f"""

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexrec.operators import dictionary
-from lexrec.operators.sizing import broadcast_if_small
 from lexrec.operators.words import top_k
 from lexrec.plans.word_jobs import SHIFTED_INNER, WordJob
 from lexrec.plans.word_store import WordCountStore
@@ -53,8 +52,7 @@ class RankRefresher(CountMerger):
         touched = self.store.delta_of(f"{self.query}:{batch_id}").select("pk")
         previous = latest_version(self.spark, f"{self.out}/top", batch_id)
         candidates = touched if previous is None else touched.unionByName(previous.select("pk"))
-        keys = broadcast_if_small(candidates.distinct())
-        totals = self.store.read().join(keys, "pk", "left_semi")
+        totals = self.store.read().join(candidates, "pk", "left_semi")
         top_path = f"{self.out}/top/batch={batch_id}"
         top_k(totals, self.job.k).write.mode("overwrite").parquet(top_path)
         top = self.spark.read.parquet(top_path)

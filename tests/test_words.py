@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexrec.operators import dictionary
+from lexrec.operators.sketches import approx_top
 from lexrec.operators.words import count_words, tokenize, top_k, words
 from lexrec.plans.word_jobs import LOWER_PLAIN, SHIFTED_INNER, SHIPPED_JOBS, UPPER_OUTER, rank_words, rank_words_multi
 
@@ -103,14 +105,8 @@ def test_outer_join_sentinels(spark):
     assert got == [("A", 5, "x"), ("A", 5, "y"), ("B", 2, "null"), ("C", -1, "z")]
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from lexrec.operators.sizing import broadcast_if_small
-
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    hinted = facts.join(broadcast_if_small(small, max_rows=10), "k")
-    plain = facts.join(broadcast_if_small(big, max_rows=10), "k")
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-    assert hinted.count() == 5 and plain.count() == 50
+def test_equally_common_words_fill_the_top(spark):
+    """More distinct words than counters, all as common: none stands out, and k of them come back."""
+    words = spark.range(60_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    top = approx_top(words, 10).collect()
+    assert len(top) == 10 and all(0 <= r.hits <= 1 for r in top)
