@@ -165,24 +165,25 @@ def near_duplicate_groups(
     summaries = stored(
         texts.mapInArrow(
             _summaries(size, percent), f"id {id_type}, digest binary, n long, keys array<long>, parity array<long>"
-        ),
+        ).withColumn("node", F.monotonically_increasing_id()),
         "ngram-summaries",
     )
 
-    # One node for each distinct set; copies end here.
-    first = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last())
+    # One node for each distinct set, named by the first of its rows; copies end here.
+    first = Window.partitionBy("digest").orderBy(F.col("id").asc_nulls_last(), "node")
     nodes = stored(
         summaries.where("n > 0")
+        .select("node", "id", "digest", "n", "parity")
         .withColumn("row", F.row_number().over(first))
         .where("row = 1")
-        .drop("row")
-        .withColumn("node", F.monotonically_increasing_id()),
+        .drop("row"),
         "ngram-nodes",
     )
+    keyed = summaries.select("node", "keys").join(nodes.select("node"), "node", "left_semi")
 
     # Members of the blocks: nodes that share the segment of a fragment with another one.
     members = stored(
-        nodes.select("node", F.explode("keys").alias("key"))
+        keyed.select("node", F.explode("keys").alias("key"))
         .withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("key")) - 1)
         .where("others > 0"),
         "ngram-blocks",
@@ -191,11 +192,11 @@ def near_duplicate_groups(
     sketches = stored(nodes.join(central, "node").select("node", "id", "digest", "n", "parity", "central"), "ngram-sketches")
     rereads = texts.join(sketches.select(F.col("id").alias("known")).distinct(), F.col("id").eqNullSafe(F.col("known")), "left_semi")
     segments = rereads.mapInArrow(_segments(size), f"id {id_type}, digest binary, part int, grams array<long>")
-    node_of = sketches.select("node", F.col("id").alias("known"), F.col("digest").alias("its"))
+    # Repeated rows end before the shuffle, and the join then finds both sides in place.
+    segments = segments.select("digest", "part", "grams").dropDuplicates(["digest", "part"])
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part")
     segments = stored(
-        segments.join(node_of, F.col("id").eqNullSafe(F.col("known")) & (F.col("digest") == F.col("its")))
-        .select("node", "part", "grams")
-        .dropDuplicates(["node", "part"]),
+        segments.join(sketches.select("node", "digest", parts), ["digest", "part"]).select("node", "part", "grams"),
         "ngram-segments",
     )
 
