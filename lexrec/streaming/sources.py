@@ -55,7 +55,11 @@ def prepare_marker_folder(spark: SparkSession, folder: str) -> None:
 
 
 def mark_end_of_input(spark: SparkSession, folder: str) -> None:
-    """Signal that no more input will arrive on the streams watching ``folder``."""
+    """Signal that no more input will arrive on the streams watching ``folder``.
+
+    Call it only after the streams have read every file: rows that are read in a
+    later micro-batch than the marker come too late and are lost.
+    """
     spark.createDataFrame([(True,)], _MARKER_SCHEMA).write.mode("append").parquet(folder)
 
 
