@@ -3,19 +3,20 @@
 A document need not belong to one domain only. A naive Bayes classifier, fitted on
 a labelled table, gives each document a posterior over the domains, and its tokens
 count towards all of them by that share. Each document gets a rate: how often it
-occurs in the mixture, on average. Rates are fitted by projected gradient descent
-on the squared distance between the domains' expected token totals and the targets.
+occurs in the mixture, on average. Of all rates that give the domains their targets,
+those nearest to one are sought. They are linear in the posteriors, cut off at the
+least rate, so there is one slope per domain to find, by Newton's method.
 
-A gradient step needs one number per domain, summed over all documents. Measured in
-shares of each domain's size and per token, the problem is so well scaled that a
-step of length one never overshoots, and documents of equal posterior get equal
-rates. Everything runs as DataFrame expressions.
+A step needs the token totals of the domains, and how they change with each slope,
+summed over all documents. Documents of equal posterior get equal rates. Everything
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from lexrec.sources.tables import table_path
 _EVIDENCE = 10
 #: Log-odds by which a recorded domain is believed.
 _TRUST = 8.0
-#: Gradient steps at most, and the share of a domain's tokens by which totals may miss their targets.
-_STEPS, _CLOSE = 20, 0.01
+#: Steps at most, and the share of a domain's tokens by which totals may miss their targets.
+_STEPS, _CLOSE = 100, 0.01
 
 
 def _words(text: Column) -> Column:
@@ -35,18 +36,20 @@ def _words(text: Column) -> Column:
 
 
 def domain_words(
-    labelled: DataFrame, domains: list[str], id_col: str, text_col: str, domain_col: str,
+    labelled: DataFrame, rows: dict[str, int], domains: list[str], id_col: str, text_col: str, domain_col: str,
     vocabulary: int = 500, max_rows: int = 10_000,
 ) -> DataFrame:
     """``word, odds``: the log probability of frequent words in each domain, less its mean over the domains.
 
-    Counts words in about ``max_rows`` rows, drawn by a hash of their ids.
+    Counts words in about ``max_rows`` rows, drawn by a hash of their ids: as many of each
+    domain where there are enough. ``rows`` tells how many there are. The fewer words a
+    domain has, the more it is taken to use them as all domains do.
     """
-    known = labelled.where(F.col(domain_col).isin(domains))
-    rows = known.count()
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < F.lit((1 << 20) * min(1.0, max_rows / max(rows, 1)))
+    quota = max_rows / len(domains)
+    share = F.coalesce(*[F.when(F.col(domain_col) == d, min(1.0, quota / max(rows.get(d, 0), 1))) for d in domains])
+    drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20)
     counts = (
-        known.where(drawn)
+        labelled.where(drawn)
         .select(F.explode(_words(F.col(text_col))).alias("word"), F.col(domain_col).alias("domain"))
         .groupBy("word")
         .agg(
@@ -57,7 +60,8 @@ def domain_words(
         .limit(vocabulary)
     )
     whole = Window.partitionBy()
-    logs = [F.log((F.col(f"n{i}") + 1) / (F.sum(f"n{i}").over(whole) + vocabulary)) for i in range(len(domains))]
+    usual = vocabulary * F.col("all") / F.sum("all").over(whole)
+    logs = [F.log((F.col(f"n{i}") + usual) / (F.sum(f"n{i}").over(whole) + vocabulary)) for i in range(len(domains))]
     logged = counts.select("word", F.array(*logs).alias("logs"))
     mean = F.aggregate("logs", F.lit(0.0), lambda a, x: a + x) / len(domains)
     return logged.select("word", mean.alias("mean"), "logs").select(
@@ -102,31 +106,49 @@ def fit_rates(members: DataFrame, weights: list[float], least_rate: float = 0.0)
     """The rate of each row of ``members`` as an expression over its posteriors.
 
     The target of a domain is its weight's share of all tokens, or of as many more as
-    it takes for no domain to need less than ``least_rate``. Domains without tokens
-    cannot be reached and are left out.
+    it takes for no domain to need less than ``least_rate``. A domain of weight 0 gets
+    as little as that allows. Domains without tokens cannot be reached and are left out.
+    A ``ValueError`` tells that no rates were found that meet the targets.
     """
     ps = [F.col(f"p{i}") for i in range(len(weights))]
-
-    def totals(rate: Column) -> list[float]:
-        weighed = members.withColumn("weighed", rate * F.col("tokens"))
-        sums = [F.coalesce(F.sum(F.col("weighed") * p), F.lit(0.0)) for p in ps]
-        return list(weighed.agg(*[s.alias(f"t{i}") for i, s in enumerate(sums)]).first())
-
-    rate = F.lit(max(1.0, least_rate))
-    sizes = totals(F.lit(1.0))
-    reachable = [w if size > 0 else 0.0 for w, size in zip(weights, sizes)]
-    if not sum(reachable):
-        return rate
-    shares = [w / sum(reachable) for w in reachable]
-    whole = max([sum(sizes), *(least_rate * size / share for size, share in zip(sizes, shares) if share)])
+    least, start = float(least_rate), max(1.0, least_rate)
+
+    def linear(slopes: np.ndarray) -> Column:
+        return reduce(Column.__add__, [p * F.lit(float(slope)) for p, slope in zip(ps, slopes)], F.lit(start))
+
+    def measured(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The total of each domain, and its change with each slope."""
+        rate = linear(slopes)
+        free = F.when(rate > least - 1e-9, F.col("tokens")).otherwise(0)
+        weighed = members.select(*ps, (F.greatest(F.lit(least), rate) * F.col("tokens")).alias("weighed"), free.alias("free"))
+        each = weighed.select("*", F.posexplode(F.array(*ps)).alias("domain", "p"))
+        sums = each.groupBy("domain").agg(F.sum(F.col("p") * F.col("weighed")), *[F.sum(F.col("p") * F.col("free") * p) for p in ps])
+        found = np.zeros((len(ps), 1 + len(ps)))
+        for row in sums.collect():
+            found[row[0]] = row[1:]
+        return found[:, 0], found[:, 1:]
+
+    slopes = np.zeros(len(ps))
+    totals, change = measured(slopes)
+    sizes, at_first = change.sum(axis=1), change
+    shares = np.where(sizes > 0, weights, 0.0)
+    if not shares.sum():
+        return F.lit(start)
+    shares /= shares.sum()
+    wanted = shares > 0
+    whole = max(sizes.sum(), (least * sizes[wanted] / shares[wanted]).max())
+    targets = np.where(wanted, whole * shares, least * sizes)
+    units = np.where(sizes > 0, sizes, 1.0)
+    roots = np.sqrt(units)
     for _ in range(_STEPS):
-        now = totals(rate)
-        step = [(n - whole * share) / size if size else 0.0 for n, share, size in zip(now, shares, sizes)]
-        if max(map(abs, step)) < _CLOSE:
-            break
-        slope = reduce(Column.__add__, [p * F.lit(g) for p, g in zip(ps, step)])
-        rate = F.greatest(F.lit(float(least_rate)), rate - slope)
-    return rate
+        missing = targets - totals
+        if (np.abs(missing) / units).max() < _CLOSE:
+            return F.greatest(F.lit(least), linear(slopes))
+        # A little of the first change keeps domains moving whose documents are all at the least rate.
+        scaled = (change + 0.001 * at_first) / np.outer(roots, roots)
+        slopes = slopes + np.linalg.lstsq(scaled, missing / roots, rcond=1e-9)[0] / roots
+        totals, change = measured(slopes)
+    raise ValueError(f"no rates found that meet the weights: totals {totals.round().tolist()}, targets {targets.round().tolist()}")
 
 
 def document_rates(
@@ -143,7 +165,9 @@ def document_rates(
     if not weights or min(weights.values()) < 0 or not sum(weights.values()):
         raise ValueError("weights must not be negative, and one must be positive")
     domains = sorted(weights)
-    words = domain_words(labelled or docs, domains, id_col, text_col, domain_col)
+    labelled = labelled or docs
+    rows = dict(labelled.where(F.col(domain_col).isin(domains)).groupBy(domain_col).count().collect())
+    words = domain_words(labelled, rows, domains, id_col, text_col, domain_col)
     members = stored(memberships(docs, stored(words, "domain-words"), domains, id_col, text_col, domain_col), "domain-members")
     rate = fit_rates(members, [weights[d] for d in domains], least_rate)
     likeliest = F.array_max(F.array(*[F.struct(F.col(f"p{i}").alias("p"), F.lit(d).alias("domain")) for i, d in enumerate(domains)]))

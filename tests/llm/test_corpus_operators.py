@@ -163,6 +163,22 @@ def test_mixture_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == 400
 
 
+def test_a_small_domain_in_a_large_table_meets_its_target(spark):
+    # Few of the small domain's rows would be among those drawn from all rows alike.
+    source = F.when(F.col("id") % 1_000 == 7, "small").otherwise(F.concat(F.lit("s"), F.col("id") % 3))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("the same few words").alias("text"), source.alias("source"))
+    weights = {"small": 0.01, "s0": 0.33, "s1": 0.33, "s2": 0.33}
+    rates = document_rates(docs, weights).where("domain = 'small'").collect()
+    assert len(rates) == 60 and sum(r.rate for r in rates) == pytest.approx(600, rel=0.05)
+
+
+def test_targets_out_of_reach_are_an_error(spark):
+    docs = frame(spark, [(i, "the same words", None) for i in range(20)])
+    labelled = frame(spark, [(1, "the same words", "a"), (2, "the same words", "b")])
+    with pytest.raises(ValueError):
+        document_rates(docs, {"a": 1.0, "b": 3.0}, labelled)
+
+
 def test_mixture_of_odd_rows(spark):
     docs = frame(spark, ODD)
     assert mix(docs, {"a": 1.0, "b": 1.0}, least_rate=1.0).distinct().count() == docs.distinct().count()
