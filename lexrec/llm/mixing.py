@@ -25,8 +25,8 @@ from lexrec.sources.tables import table_path
 
 #: A text speaks for its domain like this many independent words at most.
 _EVIDENCE = 10
-#: Log-odds by which a recorded domain is believed.
-_TRUST = 8.0
+#: The share of documents whose recorded domain is taken to be wrong.
+_DOUBT = 0.0003
 #: Steps at most, and the share of a domain's tokens by which totals may miss their targets.
 _STEPS, _CLOSE = 100, 0.01
 
@@ -73,10 +73,13 @@ def _key(id_col: str, text_col: str, domain_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.coalesce(text_col, F.lit("")), F.coalesce(domain_col, F.lit("")))
 
 
-def memberships(
+def domain_scores(
     docs: DataFrame, words: DataFrame, domains: list[str], id_col: str, text_col: str, domain_col: str
 ) -> DataFrame:
-    """``key, tokens`` and the posteriors ``p0, p1, ...`` of every distinct document; equal rows count together."""
+    """``key, domain, tokens, scores`` of every distinct document: what its words say for each domain, as log odds.
+
+    ``domain`` is the recorded one, or null if it is not in ``domains``. Equal rows count together.
+    """
     texts = docs.select(
         _key(id_col, text_col, domain_col).alias("key"), F.col(domain_col).alias("domain"), _words(F.col(text_col)).alias("words")
     )
@@ -92,13 +95,34 @@ def memberships(
         )
     )
     damped = F.least(F.lit(1.0), F.lit(float(_EVIDENCE)) / F.greatest("hits", F.lit(1)))
-    scores = [
-        F.col(f"s{i}") * damped + F.when(F.col("domain") == d, _TRUST).otherwise(0.0) for i, d in enumerate(domains)
-    ]
-    scored = summed.select("key", "tokens", F.array(*scores).alias("scores"))
-    odds = scored.select("key", "tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("odds"))
+    scores = F.array(*[F.col(f"s{i}") * damped for i in range(len(domains))])
+    return summed.select("key", F.when(F.col("domain").isin(domains), F.col("domain")).alias("domain"), "tokens", scores.alias("scores"))
+
+
+def token_shares(scored: DataFrame, rows: dict[str, int], domains: list[str]) -> list[float]:
+    """The share of each domain in all tokens. Documents without a recorded domain count in proportion to ``rows``."""
+    sizes = dict(scored.groupBy("domain").agg(F.sum("tokens")).collect())
+    unknown, known = sizes.pop(None, 0), sum(rows.values())
+    tokens = [sizes.get(d, 0) + unknown * (rows.get(d, 0) / known if known else 1 / len(domains)) for d in domains]
+    return [t / sum(tokens) if sum(tokens) else 1 / len(domains) for t in tokens]
+
+
+def memberships(scored: DataFrame, shares: list[float], domains: list[str]) -> DataFrame:
+    """``key, tokens`` and the posteriors ``p0, p1, ...`` of every document of ``domain_scores``.
+
+    Before its words are read, a document belongs to the domains by their ``shares`` of all
+    tokens; one with a recorded domain does so only as far as the record is doubted. What a
+    domain gets from the documents of others thus stays small beside its own size, however
+    small that is.
+    """
+    odds = []
+    for i, (d, share) in enumerate(zip(domains, shares)):
+        recorded = F.when(F.col("domain") == d, 1 - _DOUBT + _DOUBT * share).otherwise(_DOUBT * share)
+        prior = F.when(F.col("domain").isNull(), share).otherwise(recorded)
+        odds.append(prior * F.exp(F.col("scores")[i] - F.array_max("scores")))
+    weighed = scored.select("key", "tokens", F.array(*odds).alias("odds"))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
-    shared = odds.select("key", "tokens", "odds", total.alias("total"))
+    shared = weighed.select("key", "tokens", "odds", total.alias("total"))
     return shared.select("key", "tokens", *[(F.col("odds")[i] / F.col("total")).alias(f"p{i}") for i in range(len(domains))])
 
 
@@ -160,15 +184,16 @@ def document_rates(
     ``labelled`` (by default ``docs``) has the same columns and teaches the classifier.
     A document with a recorded domain is believed to belong there; one with none, or one
     not in ``weights``, is judged by its words, and without words belongs to all domains
-    alike. The driver holds a few numbers per domain.
+    by their size. The driver holds a few numbers per domain.
     """
     if not weights or min(weights.values()) < 0 or not sum(weights.values()):
         raise ValueError("weights must not be negative, and one must be positive")
     domains = sorted(weights)
     labelled = labelled or docs
     rows = dict(labelled.where(F.col(domain_col).isin(domains)).groupBy(domain_col).count().collect())
-    words = domain_words(labelled, rows, domains, id_col, text_col, domain_col)
-    members = stored(memberships(docs, stored(words, "domain-words"), domains, id_col, text_col, domain_col), "domain-members")
+    words = stored(domain_words(labelled, rows, domains, id_col, text_col, domain_col), "domain-words")
+    scored = stored(domain_scores(docs, words, domains, id_col, text_col, domain_col), "domain-scores")
+    members = stored(memberships(scored, token_shares(scored, rows, domains), domains), "domain-members")
     rate = fit_rates(members, [weights[d] for d in domains], least_rate)
     likeliest = F.array_max(F.array(*[F.struct(F.col(f"p{i}").alias("p"), F.lit(d).alias("domain")) for i, d in enumerate(domains)]))
     return members.select("key", "tokens", rate.alias("rate"), likeliest["domain"].alias("domain"))

@@ -179,6 +179,16 @@ def test_targets_out_of_reach_are_an_error(spark):
         document_rates(docs, {"a": 1.0, "b": 3.0}, labelled)
 
 
+def test_a_very_small_domain_keeps_its_own_size(spark):
+    source = F.when(F.col("id") == 7, "s0").otherwise(F.concat(F.lit("s"), 1 + F.col("id") % 19))
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("the same few words").alias("text"), source.alias("source"))
+    sizes = {r[0]: r[1] for r in docs.groupBy("source").count().collect()}
+    weights = {s: n**0.9 for s, n in sizes.items()}
+    due = 100_000 * weights["s0"] / sum(weights.values())
+    assert document_rates(docs, weights).where("domain = 's0'").first().rate == pytest.approx(due, rel=0.02)
+    assert mix(docs, weights, least_rate=1.0).count() < 102_000
+
+
 def test_mixture_of_odd_rows(spark):
     docs = frame(spark, ODD)
     assert mix(docs, {"a": 1.0, "b": 1.0}, least_rate=1.0).distinct().count() == docs.distinct().count()
