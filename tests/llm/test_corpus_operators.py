@@ -95,6 +95,21 @@ def test_lines_keep_one_occurrence(spark):
     assert dedupe_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_changed_words_and_typing_errors_are_found(spark):
+    rows, draw = [], random.Random(6)
+    for i in range(200):
+        words = prose(1000 + i, (8, 17)[i % 2])
+        changed = list(words)
+        changed[draw.randrange(len(words))] = "other"
+        typo = list(" ".join(words))
+        for at in draw.sample(range(len(typo)), len(typo) // 20):
+            typo[at] = "x"
+        rows += [(3 * i, " ".join(words), "s"), (3 * i + 1, " ".join(changed), "s"), (3 * i + 2, "".join(typo), "s")]
+    found = dedupe_lines(frame(spark, rows)).where("lines_removed = 1").select("doc_id").collect()
+    # All pairs are within the edit distance.
+    assert {r.doc_id % 3 for r in found} == {1, 2} and len(found) >= 396
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     draw = random.Random(4)
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
