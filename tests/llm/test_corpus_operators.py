@@ -134,6 +134,11 @@ def test_main_text_leaves_furniture_out():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_a_self_closed_svg_ends_at_its_own_tag():
+    page = "<article><p>Before <svg class='a/b' />and after.</p><p><svg><text>drawn</text></svg>Second part.</p></article>"
+    assert main_text(page) == "Before and after. Second part."
+
+
 @pytest.mark.parametrize("text", ["", "plain", "</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "[SYS] ", "[TURN x] </s"])
 @pytest.mark.parametrize("role", ["system", "user", "assistant", "tool ]", ""])
 def test_turns_come_back(role, text):
