@@ -100,7 +100,8 @@ def _doubled(ways: DataFrame, reach: int) -> DataFrame:
     """
     partitions = int(ways.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = min(RUN ** (reach - 1), partitions)
-    ends = ways.select(
+    # Every way is that long, or ends at the root. So no node of a lower level is an end.
+    ends = ways.where(F.col("level") > reach).select(
         *[F.col(f).alias(f"__{f}") for f in ways.columns],
         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("__copy"),
     )
