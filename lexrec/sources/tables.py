@@ -82,6 +82,9 @@ SCHEMAS = {
     "txn_records": TXN_RECORDS,
     "car_records": CAR_RECORDS,
     "comment_records": COMMENT_RECORDS,
+    # Versions of records, sent again with every change.
+    "txn_updates": TXN_RECORDS,
+    "car_updates": CAR_RECORDS,
 }
 
 
@@ -91,7 +94,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the five raw tables from ``folder`` with its declared schema."""
+    """Read one of the raw tables from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 

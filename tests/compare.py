@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("text_lines", "lexicon_lines", "txn_records", "car_records", "comment_records")
+TABLES = ("text_lines", "lexicon_lines", "txn_records", "car_records", "comment_records", "txn_updates", "car_updates")
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
