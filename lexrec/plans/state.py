@@ -56,6 +56,10 @@ class DeltaTable:
             f"{self.path}/_log"
         )
 
+    def merged(self) -> set[str]:
+        """The ids of all merged batches."""
+        return {r.batch_id for r in self._log() if r.kind == "delta"}
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Add ``batch``; returns False when ``batch_id`` was merged before."""
         log = self._log()
@@ -106,13 +110,16 @@ class DeltaTable:
 
 
 class CurrentStateTable(DeltaTable):
-    """A keyed table holding the latest version of each key (greatest ``order``)."""
+    """A keyed table holding the latest version of each key (greatest ``order``).
+
+    With a ``schema`` it can be read before the first merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str = "received_at"):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: str = "received_at", schema: str | None = None):
         super().__init__(spark, path)
         self.key = key
         self.order = order
-        self._schema = None
+        self._schema = schema
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         self._schema = batch.schema

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -36,6 +37,9 @@ def _cell(v):
         v = v.item()
     if isinstance(v, bool):
         return v
+    if isinstance(v, date):
+        # DuckDB's frames hold dates as times.
+        return float((v - date(1970, 1, 1)).days * 86_400_000_000)
     if isinstance(v, (int, float)):
         return None if math.isnan(v) else round(float(v), 6)
     return v
