@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexrec.plans import enrichment, records, windows, word_jobs, word_store
+from lexrec.plans import enrichment, history, make_report, records, windows, word_jobs, word_store
 from lexrec.streaming import enrichment as stream_enrichment
+from lexrec.streaming import nearby
 from lexrec.streaming import panes as stream_panes
 from lexrec.streaming import records as stream_records
 from lexrec.streaming import words as stream_words
@@ -58,6 +59,9 @@ JOBS: dict[str, Job] = {
     "enrich_latest_records": enrichment.enrich_latest_records,
     "enrich_records_in_panes": enrichment.enrich_records_in_panes,
     "sink_join_taps": enrichment.sink_join_taps,
+    "enrich_records_as_received": history.enrich_records_as_received,
+    "enriched_record_history": history.enriched_record_history,
+    "monthly_make_report": make_report.monthly_make_report,
     "transactions_latest_by_id": records.transactions_latest_by_id,
     "cars_latest_by_id": records.cars_latest_by_id,
     "dedupe_transactions": records.dedupe_transactions,
@@ -75,6 +79,7 @@ JOBS: dict[str, Job] = {
     "stream_upsert_cars": stream_records.stream_upsert_cars,
     "stream_join_inner": stream_records.stream_join_inner,
     "stream_join_outer": stream_records.stream_join_outer,
+    "stream_match_nearby_records": nearby.stream_match_nearby_records,
     "stream_join_within_panes": stream_records.stream_join_within_panes,
     "stream_count_panes": stream_panes.stream_count_panes,
     "stream_final_flush": stream_panes.stream_final_flush,

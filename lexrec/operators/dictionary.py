@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from lexrec.functions.text import strip_control
 
 
+def _number(lines: DataFrame) -> list[str]:
+    return [c for c in lines.columns if c == "line_no"]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parse: ``line_no, line, valid, pk, att``."""
+    """Every line with its parse: ``line_no, line, valid, pk, att``.
+
+    Lines read from a file have no ``line_no``, nor do the results then.
+    """
     fields = F.split(F.upper(F.col("line")), ",")
     valid = F.exists(F.slice(fields, 2, F.size(fields)), lambda f: f != F.lit(""))
     return lines.select(
-        "line_no",
+        *_number(lines),
         "line",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         strip_control(F.get(fields, 0)).alias("pk"),
@@ -30,12 +37,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def entries(lines: DataFrame) -> DataFrame:
     """Valid dictionary entries: ``line_no, pk, att``."""
-    return parse_lines(lines).where("valid").select("line_no", "pk", "att")
+    return parse_lines(lines).where("valid").select(*_number(lines), "pk", "att")
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be parsed into a key and a value: ``line_no, line`` as stored."""
-    return parse_lines(lines).where(~F.col("valid")).select("line_no", "line")
+    return parse_lines(lines).where(~F.col("valid")).select(*_number(lines), "line")
 
 
 def conflicts(entries_df: DataFrame) -> DataFrame:

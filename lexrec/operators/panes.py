@@ -27,10 +27,13 @@ from lexrec.session import ensure_checkpoint_dir
 
 
 def number_rows(
-    df: DataFrame, order: list[str], by: list[str] | tuple[str, ...] = (), rank: str = "rank"
+    df: DataFrame, order: list[str], by: list[str] | tuple[str, ...] = (), rank: str = "rank", after: DataFrame | None = None
 ) -> DataFrame:
     """Add ``rank``: the 1-based position of each row in ``order`` within its ``by`` group.
 
+    ``after``, with the columns ``by`` and ``n``, holds the number of earlier rows of each
+    group, at most one row per group. The numbering then goes on after them.
+
     Rows tied on ``by`` and ``order`` are numbered in an arbitrary order, which
     is only meaningful when such rows are identical.
     """
@@ -49,6 +52,9 @@ def number_rows(
     stats = s.groupBy("__pid", *by).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
     )
+    if after is not None:
+        # Earlier rows count like those of a task before the first.
+        stats = stats.unionByName(after.select(F.lit(-1).alias("__pid"), *by, F.col("n").alias("__n")), allowMissingColumns=True)
     before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     stats = stats.select(

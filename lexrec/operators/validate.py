@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from lexrec.functions.numeric import clean_currency, epoch_millis_to_time, is_plain_amount
 
-TXN_COLUMNS = [
-    "id", "first_name", "last_name", "email", "gender", "time",
-    "amount", "match", "memory", "received_at",
-]
-CAR_COLUMNS = [
-    "car_id", "car_model", "car_make", "city", "car_time", "cost", "promo", "received_at",
-]
+
+def _receipt(raw: DataFrame) -> list[str]:
+    """Records read from CSV files have no time of receipt."""
+    return [c for c in raw.columns if c == "received_at"]
 
 
 def transaction_reason(df: DataFrame) -> Column:
@@ -62,14 +59,14 @@ def valid_transactions(raw: DataFrame) -> DataFrame:
         "id", "first_name", "last_name", "email", "gender",
         epoch_millis_to_time("time").alias("time"),
         clean_currency("amount").alias("amount"),
-        "match", "memory", "received_at",
+        "match", "memory", *_receipt(raw),
     )
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
     """Failing transactions with the raw amount and the first reason each fails."""
     return (
-        raw.select("id", "received_at", "amount", transaction_reason(raw).alias("reason"))
+        raw.select("id", *_receipt(raw), "amount", transaction_reason(raw).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -79,14 +76,14 @@ def valid_cars(raw: DataFrame) -> DataFrame:
     return raw.where(_car_valid(raw)).select(
         "car_id", "car_model", "car_make", "city",
         epoch_millis_to_time("car_time").alias("car_time"),
-        "cost", "promo", "received_at",
+        "cost", "promo", *_receipt(raw),
     )
 
 
 def quarantined_cars(raw: DataFrame) -> DataFrame:
     """Failing car records with the first reason each fails."""
     return (
-        raw.select("car_id", "received_at", car_reason(raw).alias("reason"))
+        raw.select("car_id", *_receipt(raw), car_reason(raw).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -31,6 +31,7 @@ from lexrec.operators import dictionary
 from lexrec.operators.words import count_words, tokenize, top_k, top_k_per_group, words
 from lexrec.session import work_dir
 from lexrec.sinks.labelled import read_labelled, write_labelled, write_table
+from lexrec.sources.files import read_lexicon_text, read_text_lines
 from lexrec.sources.tables import read_table
 
 
@@ -188,12 +189,13 @@ def word_job_upper_outer(spark: SparkSession, folder: str) -> DataFrame:
     return run_word_job(spark, lines, lexicon, UPPER_OUTER, work_dir(spark, "word_jobs"))
 
 
-def run_rank_words_multi(spark: SparkSession, folder: str) -> DataFrame:
-    """The three shipped rankings in one job; each ranking's rows under its own label."""
-    lines, lexicon = _inputs(spark, folder)
-    out = work_dir(spark, "rank_words_multi")
+def run_word_jobs(
+    spark: SparkSession, lines: DataFrame, lexicon: DataFrame, jobs: tuple[WordJob, ...], out: str
+) -> DataFrame:
+    """Run several word jobs over one read of the corpus, writing each one's rows under its
+    label to ``out/results`` and bad dictionary lines to ``out/rejects``; returns all rows."""
     write_table(dictionary.rejects(lexicon), f"{out}/rejects")
-    result = rank_words_multi(lines, lexicon, SHIPPED_JOBS)
+    result = rank_words_multi(lines, lexicon, jobs)
     (
         result.withColumn("label", F.col("job"))
         .write.mode("overwrite")
@@ -204,6 +206,23 @@ def run_rank_words_multi(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(result.schema).parquet(f"{out}/results").select("job", "pk", "hits", "att")
 
 
+def run_rank_words_multi(spark: SparkSession, folder: str) -> DataFrame:
+    """The three shipped rankings in one job; each ranking's rows under its own label."""
+    return run_word_jobs(spark, *_inputs(spark, folder), SHIPPED_JOBS, work_dir(spark, "rank_words_multi"))
+
+
+def rank_words_from_files(
+    spark: SparkSession, corpus: str, dictionary_file: str, jobs: tuple[WordJob, ...] = SHIPPED_JOBS
+) -> DataFrame:
+    """Word rankings from text files: those under ``corpus`` and a dictionary of ``KEY,VALUE`` lines.
+
+    Lines may end as on any system. Returns ``job, pk, hits, att``.
+    """
+    lines = read_text_lines(spark, corpus, any_ending=True)
+    lexicon = read_lexicon_text(spark, dictionary_file, any_ending=True)
+    return run_word_jobs(spark, lines, lexicon, jobs, work_dir(spark, "rank_words_from_files"))
+
+
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every token occurrence of the corpus: ``line_id, pos, token``."""
     return tokenize(read_table(spark, folder, "text_lines"))

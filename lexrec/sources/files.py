@@ -60,20 +60,25 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def _text(spark: SparkSession, path: str, any_ending: bool) -> DataFrame:
+    reader = spark.read if any_ending else spark.read.option("lineSep", "\n")
+    return reader.text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str, any_ending: bool = False) -> DataFrame:
     """One row per line of the text files under ``path``: ``file_name, text``.
 
     Lines end at ``\n`` only, so a carriage return inside or at the end of a line
-    stays part of its text.
+    stays part of its text. With ``any_ending``, ``\r`` and ``\r\n`` end a line too.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
+    return _text(spark, path, any_ending).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text")
     )
 
 
-def read_lexicon_text(spark: SparkSession, path: str) -> DataFrame:
-    """The raw dictionary file as ``line string`` rows (one per line)."""
-    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+def read_lexicon_text(spark: SparkSession, path: str, any_ending: bool = False) -> DataFrame:
+    """The raw dictionary file as ``line string`` rows, with line ends as in ``read_text_lines``."""
+    return _text(spark, path, any_ending).select(F.col("value").alias("line"))
 
 
 def _text_fields(schema: StructType) -> list[str]:

@@ -25,10 +25,10 @@ from lexrec.sources.tables import CAR_RECORDS, TXN_RECORDS, table_path
 from lexrec.streaming.sources import (
     CONTROL,
     END,
-    mark_end_of_input,
     prepare_marker_folder,
     run_all_available,
     run_available,
+    run_to_end,
     stream_table,
     with_end_marker,
 )
@@ -111,13 +111,13 @@ def run_stream_enrichment_outer(
     """
     prepare_marker_folder(spark, f"{out}/markers")
 
-    def sources() -> dict[str, DataFrame]:
-        raw_txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger)
-        raw_cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger)
+    def sources(max_files: int | None) -> dict[str, DataFrame]:
+        raw_txn = stream_table(spark, txn_source, TXN_RECORDS, max_files)
+        raw_cars = stream_table(spark, car_source, CAR_RECORDS, max_files)
         return _sources(raw_txn, raw_cars)
 
-    def first_stage():
-        branches = branch_fan_out(sources(), job)
+    def first_stage(max_files: int | None):
+        branches = branch_fan_out(sources(max_files), job)
         run_available(_file_sink(first_join_outer(spark, branches, job, f"{out}/markers"), out, "first_join"))
 
     _quarantine(
@@ -126,13 +126,13 @@ def run_stream_enrichment_outer(
         stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger),
         out,
     )
-    first_stage()
     if end_of_input:
-        mark_end_of_input(spark, f"{out}/markers")
-        first_stage()
+        run_to_end(spark, f"{out}/markers", first_stage, max_files_per_trigger)
+    else:
+        first_stage(max_files_per_trigger)
     schema = spark.read.parquet(f"{out}/first_join").schema
     first = spark.readStream.schema(schema).parquet(f"{out}/first_join")
-    branches = branch_fan_out(sources(), job)
+    branches = branch_fan_out(sources(max_files_per_trigger), job)
     run_available(_file_sink(rest_of_job(first, branches, job), out, "results"))
     return spark.read.parquet(f"{out}/results")
 

@@ -1,16 +1,16 @@
 """Count panes and count windows on streams, cut in ``foreachBatch``.
 
 Per-key panes: each micro-batch numbers its rows per key in arrival order with
-the skew-safe numbering of ``operators.panes`` (a hot key is spread over many
-tasks), continuing from the open pane stored by the previous batch (one small
-row per key: pane number, rows so far, earliest and latest arrival). Panes that
-reach ``size`` rows are written at once; the others become the next open-pane
-table. When an end-of-input marker arrives, the open panes are written as
-flushed panes. Everything stays in the JVM; outputs and state are written by
-batch id, so a micro-batch replayed after a restart rewrites the same files.
-
-Windows across keys are the same cut over one sequence: the open window (its
-number and row count) is the running offset, a single broadcast row.
+the skew-safe numbering of ``operators.panes`` (a key with many rows is spread
+over many tasks), going on after the rows that the key had before. That number
+and the key's open pane are one small stored row per key. Panes that reach
+``size`` rows are written at once, and the state of the keys in the micro-batch
+is stored as a delta. When an end-of-input marker arrives, the open panes are
+written as flushed panes. Everything stays in the JVM; outputs are written by
+batch id, and the state last, so a micro-batch replayed after a restart changes
+nothing.
+
+Windows across keys are the same cut over one sequence without a key.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrec.operators.panes import number_rows
+from lexrec.plans.state import CurrentStateTable
 from lexrec.session import work_dir
 from lexrec.sources.tables import TXN_RECORDS, table_path
 from lexrec.streaming.sources import (
     END,
-    latest_version,
-    mark_end_of_input,
     prepare_marker_folder,
     run_available,
+    run_to_end,
     stream_table,
     with_end_marker,
 )
@@ -37,9 +37,8 @@ PANE_COLUMNS = ["pane", "n_records", "first_received_at", "last_received_at"]
 class PaneCutter:
     """``foreachBatch`` function cutting each key's rows into panes of ``size``.
 
-    With ``key=None`` all rows form one sequence, cut into windows; the open
-    state is then a single row and is broadcast. ``sums`` are numeric columns
-    summed per pane (NULLs skipped, NULL when all are NULL).
+    With ``key=None`` all rows form one sequence, cut into windows. ``sums`` are
+    numeric columns summed per pane (NULLs skipped, NULL when all are NULL).
     """
 
     def __init__(
@@ -54,49 +53,37 @@ class PaneCutter:
     ):
         self.spark = spark
         self.out = out
-        self.key = key or "__all"
-        self.global_sequence = key is None
+        self.by = [key] if key else []
         self.size = size
         self.order = list(order)
         self.time = time
         self.sums = tuple(sums)
-
-    def _state_schema(self) -> str:
-        key_type = "int" if self.global_sequence else "string"
-        fields = [f"{self.key} {key_type}", "pane long", "n_records long",
-                  "first_received_at timestamp", "last_received_at timestamp"]
-        return ", ".join(fields + [f"{c} double" for c in self.sums])
-
-    def open_panes(self, before: int) -> DataFrame:
-        prev = latest_version(self.spark, f"{self.out}/open", before)
-        if prev is None:
-            return self.spark.createDataFrame([], self._state_schema())
-        return prev
+        # The sequence of all rows has one state, under a constant key.
+        fields = [f"{key} string" if key else "__all int", "n long", "n_records long",
+                  "first_received_at timestamp", "last_received_at timestamp", *[f"{c} double" for c in self.sums]]
+        self.open = CurrentStateTable(spark, f"{out}/open", key or "__all", order="n", schema=", ".join(fields))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        k, size = self.key, self.size
+        if str(batch_id) in self.open.merged():
+            # The state is written last, so a replayed micro-batch has nothing left to do.
+            return
+        by, size = self.by, self.size
         ended = batch.where(F.col(END)).limit(1).count() > 0
-        data = batch.where(~F.col(END))
-        if self.global_sequence:
-            data = data.withColumn(k, F.lit(0))
-        rows = data.where(F.col(k).isNotNull()).select(k, *self.order, *self.sums)
-        prev = self.open_panes(batch_id)
-        numbered = number_rows(rows, self.order, [k], rank="__r")
-        counters = prev.select(k, F.col("pane").alias("__p0"), F.col("n_records").alias("__n0"))
-        # One row per key with an open pane; a hot key's many rows meet a single
-        # state row, which AQE's skew handling splits like any skewed join. A
-        # single sequence has one state row, which is broadcast.
-        base = numbered.join(F.broadcast(counters) if self.global_sequence else counters, k, "left")
-        pane = F.coalesce("__p0", F.lit(0)) + F.floor(
-            (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / size
-        ).cast("long")
-        new = base.groupBy(k, pane.alias("pane")).agg(
+        rows = batch.where(~F.col(END)).select(*by, *self.order, *self.sums)
+        if by:
+            rows = rows.dropna(subset=by)
+        known = self.open.read()
+        if by and not ended:
+            known = known.join(rows.select(*by).distinct(), by, "left_semi")
+        numbered = number_rows(rows, self.order, by, rank="__r", after=known.select(*by, "n"))
+        new = numbered.groupBy(*by, F.floor((F.col("__r") - 1) / size).alias("pane")).agg(
             F.count(F.lit(1)).alias("n_records"),
             F.min(self.time).alias("first_received_at"),
             F.max(self.time).alias("last_received_at"),
             *[F.sum(F.col(c).cast("double")).alias(c) for c in self.sums],
         )
-        panes = new.unionByName(prev).groupBy(k, "pane").agg(
+        opened = known.where("n_records > 0").select(*by, F.floor(F.col("n") / size).alias("pane"), *new.columns[len(by) + 1 :])
+        panes = new.unionByName(opened).groupBy(*by, "pane").agg(
             F.sum("n_records").alias("n_records"),
             F.min("first_received_at").alias("first_received_at"),
             F.max("last_received_at").alias("last_received_at"),
@@ -104,25 +91,22 @@ class PaneCutter:
         )
         staged = f"{self.out}/staged/batch={batch_id}"
         panes.write.mode("overwrite").parquet(staged)
-        panes = self.spark.read.parquet(staged)
+        panes = self.spark.read.schema(panes.schema).parquet(staged)
         full = F.col("n_records") == size
-        emitted = panes.where((F.col("n_records") > 0) if ended else full).withColumn("flushed", ~full)
-        emitted.write.mode("overwrite").parquet(f"{self.out}/panes/batch={batch_id}")
-        # Every key keeps its open pane, even an empty one after a pane filled, so
-        # that its numbering continues in later micro-batches.
-        following = panes.where(full).select(
-            k,
-            (F.col("pane") + 1).alias("pane"),
-            F.lit(0).cast("long").alias("n_records"),
-            F.lit(None).cast("timestamp").alias("first_received_at"),
-            F.lit(None).cast("timestamp").alias("last_received_at"),
-            *[F.lit(None).cast("double").alias(c) for c in self.sums],
+        closed = F.lit(True) if ended else full
+        panes.where(closed).withColumn("flushed", ~full).write.mode("overwrite").parquet(f"{self.out}/panes/batch={batch_id}")
+        # A key's next row goes on in its open pane. After a full one, or after the end of
+        # input, it begins a new pane.
+        records = F.when(closed, 0).otherwise(F.col("n_records")).cast("long")
+        self.open.merge(
+            panes.select(
+                *(by or [F.lit(0).alias("__all")]),
+                (F.col("pane") * size + F.when(closed, size).otherwise(F.col("n_records"))).alias("n"),
+                records.alias("n_records"),
+                *[F.when(~closed, F.col(c)).alias(c) for c in ("first_received_at", "last_received_at", *self.sums)],
+            ),
+            str(batch_id),
         )
-        candidates = panes.where(~full).unionByName(following)
-        state_cols = ["pane", "n_records", "first_received_at", "last_received_at", *self.sums]
-        latest = candidates.groupBy(k).agg(F.max(F.struct(*state_cols)).alias("s"))
-        still_open = latest.select(k, "s.*").where(F.lit(not ended))
-        still_open.write.mode("overwrite").parquet(f"{self.out}/open/batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/panes").drop("batch")
@@ -143,15 +127,15 @@ def run_pane_stream(
     prepare_marker_folder(spark, f"{out}/markers")
     cutter = PaneCutter(spark, out, key, size)
 
-    def start():
-        txn = stream_table(spark, source, TXN_RECORDS, max_files_per_trigger).select(key, "received_at", "id")
+    def start(max_files: int | None):
+        txn = stream_table(spark, source, TXN_RECORDS, max_files).select(key, "received_at", "id")
         rows = with_end_marker(txn, spark, f"{out}/markers", watermark=False)
         run_available(rows.writeStream.foreachBatch(cutter).option("checkpointLocation", f"{out}/_checkpoint"))
 
-    start()
     if end_of_input:
-        mark_end_of_input(spark, f"{out}/markers")
-        start()
+        run_to_end(spark, f"{out}/markers", start, max_files_per_trigger)
+    else:
+        start(max_files_per_trigger)
     return cutter.result()
 
 
@@ -183,15 +167,15 @@ def run_window_stream(
     prepare_marker_folder(spark, f"{out}/markers")
     cutter = PaneCutter(spark, out, None, size, sums=("memory",))
 
-    def start():
-        txn = stream_table(spark, source, TXN_RECORDS, max_files_per_trigger).select("received_at", "id", "memory")
+    def start(max_files: int | None):
+        txn = stream_table(spark, source, TXN_RECORDS, max_files).select("received_at", "id", "memory")
         rows = with_end_marker(txn, spark, f"{out}/markers", watermark=False)
         run_available(rows.writeStream.foreachBatch(cutter).option("checkpointLocation", f"{out}/_checkpoint"))
 
-    start()
     if end_of_input:
-        mark_end_of_input(spark, f"{out}/markers")
-        start()
+        run_to_end(spark, f"{out}/markers", start, max_files_per_trigger)
+    else:
+        start(max_files_per_trigger)
     return cutter.result().select(F.col("pane").alias("window"), "n_records", "memory")
 
 

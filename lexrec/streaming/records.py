@@ -8,7 +8,7 @@ adding to it; the file sink is exactly-once by its own log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrec.functions.numeric import AMOUNT_OK_SQL, AMOUNT_TEXT_SQL
@@ -20,10 +20,9 @@ from lexrec.session import work_dir
 from lexrec.sources.tables import CAR_RECORDS, TXN_RECORDS, table_path
 from lexrec.streaming.sources import (
     END,
-    latest_version,
-    mark_end_of_input,
     prepare_marker_folder,
     run_available,
+    run_to_end,
     stream_table,
     with_end_marker,
 )
@@ -170,21 +169,46 @@ def stream_upsert_cars(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def run_inner_join_stream(
-    spark: SparkSession, txn_source: str, car_source: str, out: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Join the transaction and car streams on id = car_id without a time bound.
+def received_within(within: str) -> Column:
+    """True for a transaction and a car that were received at most ``within`` apart."""
+    apart = F.expr(f"interval {within}")
+    t, c = F.col("txn_received_at"), F.col("car_received_at")
+    return (t >= c - apart) & (t <= c + apart)
+
 
-    Both sides stay in the join state, so a pair is found whenever its second
-    row arrives; each pair is written once by the file sink.
+def inner_join_stream(txn: DataFrame, cars: DataFrame, within: str | None = None, delay: str = "1 minute") -> DataFrame:
+    """Every pair of ``txn`` and ``cars`` with id = car_id.
+
+    Without a bound, all rows stay in the join state, so a pair is found whenever its
+    second row arrives. With ``within``, such as ``1 hour``, only rows received at most
+    that far apart pair up, and older rows leave the state. Rows may then arrive out of
+    order by ``delay`` at most.
     """
+    on = F.col("id") == F.col("car_id")
+    if within is None:
+        return txn.join(cars, on)
+    return txn.withWatermark("txn_received_at", delay).join(
+        cars.withWatermark("car_received_at", delay), on & received_within(within)
+    )
+
+
+def run_inner_join_stream(
+    spark: SparkSession,
+    txn_source: str,
+    car_source: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    within: str | None = None,
+) -> DataFrame:
+    """Join the transaction and car streams on id = car_id, without a time bound unless
+    ``within`` gives one; each pair is written once by the file sink."""
     txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
         "id", "email", "amount", F.col("received_at").alias("txn_received_at")
     )
     cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
         "car_id", "car_make", "cost", F.col("received_at").alias("car_received_at")
     )
-    pairs = txn.join(cars, F.col("id") == F.col("car_id")).select(
+    pairs = inner_join_stream(txn, cars, within).select(
         "id", "email", "amount", "txn_received_at", "car_make", "cost", "car_received_at"
     )
     run_available(
@@ -203,15 +227,23 @@ def stream_join_inner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outer_join_stream(
-    spark: SparkSession, txn: DataFrame, cars: DataFrame, marker_folder: str
+    spark: SparkSession, txn: DataFrame, cars: DataFrame, marker_folder: str, within: str | None = None, delay: str = "1 minute"
 ) -> DataFrame:
     """Full outer stream join of ``txn`` (``id, txn_received_at``) and ``cars``
-    (``car_id, car_received_at``). Unmatched rows are released at end of input."""
-    t = with_end_marker(txn, spark, marker_folder, control="__tctl", end="__tend")
-    c = with_end_marker(cars, spark, marker_folder, control="__cctl", end="__cend")
-    joined = t.join(
-        c, (F.col("id") == F.col("car_id")) & (F.col("__tctl") == F.col("__cctl")), "full"
-    )
+    (``car_id, car_received_at``).
+
+    Unmatched rows are released at end of input. With ``within`` and ``delay``, as in
+    ``inner_join_stream``, they are released and leave the state once no partner can come.
+    """
+    on = F.col("id") == F.col("car_id")
+    if within is None:
+        t = with_end_marker(txn, spark, marker_folder, control="__tctl", end="__tend")
+        c = with_end_marker(cars, spark, marker_folder, control="__cctl", end="__cend")
+        joined = t.join(c, on & (F.col("__tctl") == F.col("__cctl")), "full")
+    else:
+        t = with_end_marker(txn, spark, marker_folder, end="__tend", clock="txn_received_at", delay=delay)
+        c = with_end_marker(cars, spark, marker_folder, end="__cend", clock="car_received_at", delay=delay)
+        joined = t.join(c, on & received_within(within), "full")
     return joined.where(
         ~F.coalesce(F.col("__tend"), F.lit(False)) & ~F.coalesce(F.col("__cend"), F.lit(False))
     ).select("id", "txn_received_at", "car_id", "car_received_at")
@@ -224,29 +256,31 @@ def run_outer_join_stream(
     out: str,
     end_of_input: bool = True,
     max_files_per_trigger: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
-    """Fully outer-join the transaction and car streams on id = car_id; with
-    ``end_of_input``, mark the end so that unmatched rows are written once."""
+    """Fully outer-join the transaction and car streams on id = car_id, without a time
+    bound unless ``within`` gives one; with ``end_of_input``, mark the end so that
+    unmatched rows are written once."""
     prepare_marker_folder(spark, f"{out}/markers")
 
-    def start():
-        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
+    def start(max_files: int | None):
+        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files).select(
             "id", F.col("received_at").alias("txn_received_at")
         )
-        cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
+        cars = stream_table(spark, car_source, CAR_RECORDS, max_files).select(
             "car_id", F.col("received_at").alias("car_received_at")
         )
-        rows = outer_join_stream(spark, txn, cars, f"{out}/markers")
+        rows = outer_join_stream(spark, txn, cars, f"{out}/markers", within)
         run_available(
             rows.writeStream.format("parquet")
             .option("checkpointLocation", f"{out}/_checkpoint")
             .option("path", f"{out}/rows")
         )
 
-    start()
     if end_of_input:
-        mark_end_of_input(spark, f"{out}/markers")
-        start()
+        run_to_end(spark, f"{out}/markers", start, max_files_per_trigger)
+    else:
+        start(max_files_per_trigger)
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -262,10 +296,10 @@ class PanePairer:
     """``foreachBatch`` function pairing left and right rows of one key inside panes.
 
     Both sides form one sequence per key (``k``) ordered by ``t``, left
-    (``side`` 0) before right on ties, cut into panes of ``size``. The open
-    pane's rows (fewer than ``size`` per key) are the stored state; each
-    micro-batch numbers its rows per key with the skew-safe numbering after
-    them, emits the pairs of every pane that fills, and keeps the rest open.
+    (``side`` 0) before right on ties, cut into panes of ``size``. The stored
+    state is, for each key, how many rows it had and those of its open pane
+    (fewer than ``size``). A micro-batch numbers its rows after them, emits the
+    pairs of every pane that fills, and stores the state of its own keys only.
     An end-of-input marker releases the open panes' pairs.
     """
 
@@ -273,55 +307,45 @@ class PanePairer:
         self.spark = spark
         self.out = out
         self.size = size
-
-    def open_rows(self, before: int) -> DataFrame:
-        prev = latest_version(self.spark, f"{self.out}/open", before)
-        if prev is None:
-            return self.spark.createDataFrame([], "k long, t timestamp, side int, pane long")
-        return prev
-
-    def key_counters(self, before: int) -> DataFrame:
-        prev = latest_version(self.spark, f"{self.out}/keys", before)
-        if prev is None:
-            return self.spark.createDataFrame([], "k long, pane long, n long")
-        return prev
+        state = "k long, n long, open array<struct<t: timestamp, side: int>>"
+        self.keys = CurrentStateTable(spark, f"{out}/keys", "k", order="n", schema=state)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in self.keys.merged():
+            # The state is written last, so a replayed micro-batch has nothing left to do.
+            return
         ended = batch.where(F.col(END)).limit(1).count() > 0
         rows = batch.where(~F.col(END) & F.col("k").isNotNull()).select("k", "t", "side")
-        prev = self.open_rows(batch_id)
-        counters = self.key_counters(batch_id)
-        numbered = number_rows(rows, ["t", "side"], ["k"], rank="__r").join(
-            counters.select("k", F.col("pane").alias("__p0"), F.col("n").alias("__n0")), "k", "left"
-        )
-        pane = F.coalesce("__p0", F.lit(0)) + F.floor(
-            (F.coalesce("__n0", F.lit(0)) + F.col("__r") - 1) / self.size
-        ).cast("long")
-        seq = numbered.select("k", "t", "side", pane.alias("pane")).unionByName(prev)
+        known = self.keys.read()
+        if not ended:
+            known = known.join(rows.select("k").distinct(), "k", "left_semi")
+        numbered = number_rows(rows, ["t", "side"], ["k"], rank="__r", after=known.select("k", "n"))
+        pane = F.floor((F.col("__r") - 1) / self.size)
+        waiting = known.select("k", F.floor(F.col("n") / self.size).alias("pane"), F.inline("open"))
         staged = f"{self.out}/staged/batch={batch_id}"
-        seq.write.mode("overwrite").parquet(staged)
-        seq = self.spark.read.parquet(staged)
-        sizes = seq.groupBy("k", "pane").agg(F.count(F.lit(1)).alias("n"))
-        closed = sizes.where(F.lit(True) if ended else F.col("n") == self.size).select("k", "pane")
-        done = seq.join(closed, ["k", "pane"], "left_semi")
-        pairs = pane_pairs(done, "k", "pane", "side", "t", "t")
-        pairs.select(
+        numbered.select("k", "t", "side", pane.alias("pane")).unionByName(waiting).write.mode("overwrite").parquet(staged)
+        panes = (
+            self.spark.read.schema("k long, t timestamp, side int, pane long").parquet(staged)
+            .groupBy("k", "pane").agg(F.collect_list(F.struct("t", "side")).alias("rows"))
+        )
+        full = F.size("rows") == self.size
+        done = panes.where(F.lit(True) if ended else full).select("k", "pane", F.inline("rows"))
+        pane_pairs(done, "k", "pane", "side", "t", "t").select(
             F.col("k").alias("id"),
             "pane",
             F.col("__p.l").alias("txn_received_at"),
             F.col("__p.r").alias("car_received_at"),
         ).write.mode("overwrite").parquet(f"{self.out}/rows/batch={batch_id}")
-        seq.join(closed, ["k", "pane"], "left_anti").write.mode("overwrite").parquet(
-            f"{self.out}/open/batch={batch_id}"
-        )
-        # Every key seen keeps its open pane number and row count, so that its
-        # numbering continues after a pane fills exactly at a batch boundary.
-        following = sizes.where(F.col("n") == self.size).select(
-            "k", (F.col("pane") + 1).alias("pane"), F.lit(0).cast("long").alias("n")
+        # After the end, a key that goes on would begin a new pane.
+        closed = F.lit(True) if ended else full
+        self.keys.merge(
+            panes.select(
+                "k",
+                (F.col("pane") * self.size + F.when(closed, self.size).otherwise(F.size("rows"))).alias("n"),
+                F.when(closed, F.array().cast("array<struct<t: timestamp, side: int>>")).otherwise(F.col("rows")).alias("open"),
+            ),
+            str(batch_id),
         )
-        candidates = sizes.where(F.col("n") < self.size).unionByName(following).unionByName(counters)
-        latest = candidates.groupBy("k").agg(F.max(F.struct("pane", "n")).alias("s")).select("k", "s.*")
-        latest.where(F.lit(not ended)).write.mode("overwrite").parquet(f"{self.out}/keys/batch={batch_id}")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/rows").drop("batch")
@@ -341,20 +365,20 @@ def run_pane_pair_stream(
     prepare_marker_folder(spark, f"{out}/markers")
     pairer = PanePairer(spark, out, size)
 
-    def start():
-        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files_per_trigger).select(
+    def start(max_files: int | None):
+        txn = stream_table(spark, txn_source, TXN_RECORDS, max_files).select(
             F.col("id").alias("k"), F.col("received_at").alias("t"), F.lit(0).alias("side")
         )
-        cars = stream_table(spark, car_source, CAR_RECORDS, max_files_per_trigger).select(
+        cars = stream_table(spark, car_source, CAR_RECORDS, max_files).select(
             F.col("car_id").alias("k"), F.col("received_at").alias("t"), F.lit(1).alias("side")
         )
         rows = with_end_marker(txn.unionByName(cars), spark, f"{out}/markers", watermark=False)
         run_available(rows.writeStream.foreachBatch(pairer).option("checkpointLocation", f"{out}/_checkpoint"))
 
-    start()
     if end_of_input:
-        mark_end_of_input(spark, f"{out}/markers")
-        start()
+        run_to_end(spark, f"{out}/markers", start, max_files_per_trigger)
+    else:
+        start(max_files_per_trigger)
     return pairer.result()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ WATERMARK_DELAY = "1 day"
 
 CONTROL = "__ctl"
 END = "__end"
+# Join and de-duplication state is kept on the executors' disks instead of in their heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MARKER_SCHEMA = "end_of_input boolean"
 
 
@@ -39,8 +43,11 @@ def stream_table(
     """Read files under ``path`` as a stream with the declared ``schema``.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV files carry a header line and are read
-    with the same exact-field options as the batch CSV readers.
+    with the same exact-field options as the batch CSV readers. The session's streams
+    keep their state in RocksDB, unless the application was started with another store.
     """
+    if not spark.sparkContext.getConf().contains(_STATE_STORE):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
@@ -57,8 +64,8 @@ def prepare_marker_folder(spark: SparkSession, folder: str) -> None:
 def mark_end_of_input(spark: SparkSession, folder: str) -> None:
     """Signal that no more input will arrive on the streams watching ``folder``.
 
-    Call it only after the streams have read every file: rows that are read in a
-    later micro-batch than the marker come too late and are lost.
+    Rows that are read in a later micro-batch than the marker come too late and are
+    lost; ``run_to_end`` makes sure that there are none.
     """
     spark.createDataFrame([(True,)], _MARKER_SCHEMA).write.mode("append").parquet(folder)
 
@@ -70,6 +77,8 @@ def with_end_marker(
     control: str = CONTROL,
     end: str = END,
     watermark: bool = True,
+    clock: str | None = None,
+    delay: str = WATERMARK_DELAY,
 ) -> DataFrame:
     """``data`` plus the marker stream, with control columns and a watermark.
 
@@ -78,6 +87,10 @@ def with_end_marker(
     watermark on the control column trails by a day, so it passes the data's
     control time only once a marker has been read. Without ``watermark`` the
     marker rows are only flagged, for jobs that react to them in ``foreachBatch``.
+
+    With ``clock``, a time column of the data, that column takes the part of the control
+    column: the watermark follows the data at a distance of ``delay``, and a marker
+    moves it past all of them.
     """
     markers = spark.readStream.schema(_MARKER_SCHEMA).parquet(marker_folder)
     marker_rows = markers.select(
@@ -88,6 +101,9 @@ def with_end_marker(
     data_rows = data.select(
         "*", F.lit(False).alias(end), F.lit(DATA_TIME).cast("timestamp").alias(control)
     )
+    if clock:
+        marker_rows = marker_rows.withColumn(clock, F.col(control))
+        return data_rows.unionByName(marker_rows).drop(control).withWatermark(clock, delay)
     both = data_rows.unionByName(marker_rows)
     return both.withWatermark(control, WATERMARK_DELAY) if watermark else both.drop(control)
 
@@ -110,6 +126,21 @@ def run_available(writer, name: str | None = None):
     return query
 
 
+def run_to_end(
+    spark: SparkSession, marker_folder: str, run: Callable[[int | None], None], max_files_per_trigger: int | None = None
+) -> None:
+    """Read all input and then mark its end, so that no row is read after the marker.
+
+    ``run`` processes what is available with the given limit of files per micro-batch.
+    First it works off the backlog under the limit. Once the end is marked, it runs
+    without one: files that arrived in the meantime are then read in the same
+    micro-batch as the marker.
+    """
+    run(max_files_per_trigger)
+    mark_end_of_input(spark, marker_folder)
+    run(None)
+
+
 def run_all_available(writers: list) -> list:
     """Start several stream writers on everything available now, so that they run side
     by side, and wait until all have finished."""

@@ -195,3 +195,57 @@ def test_dedupe_and_joins_over_many_batches(spark, txn, sf001):
         c.select("car_id", "car_received_at"), F.col("id") == F.col("car_id"), "full"
     )
     assert same(outer, full.select(*outer.columns))
+
+
+@pytest.mark.parametrize("job", ["panes", "windows", "pairs", "outer join"])
+def test_files_that_arrive_before_the_end_is_marked_are_not_lost(spark, txn, sf001, monkeypatch, job):
+    """With one file per micro-batch, more files come in after the backlog was worked off."""
+    from lexrec.operators.panes import join_within_panes
+    from lexrec.streaming import records, sources
+
+    cars = read_table(spark, sf001, "car_records")
+    base = tempfile.mkdtemp(prefix="run-")
+    txn_parts = split_in_order(txn, "received_at", f"{base}/tparts", 5)
+    car_parts = split_in_order(cars, "received_at", f"{base}/cparts", 2)
+    source, car_source, out = f"{base}/in", f"{base}/cin", f"{base}/out"
+    feed(spark, txn_parts, source, 2)
+    feed(spark, car_parts, car_source, 2)
+    mark = sources.mark_end_of_input
+
+    def late_files_then_mark(*args):
+        feed(spark, txn_parts[2:], source, 3)
+        mark(*args)
+
+    monkeypatch.setattr(sources, "mark_end_of_input", late_files_then_mark)
+    received = F.col("received_at")
+    if job == "panes":
+        got = run_pane_stream(spark, source, out, max_files_per_trigger=1).drop("flushed")
+        expected = count_panes(txn.where("email is not null"), "email", ["received_at", "id"], 10, "received_at")
+    elif job == "windows":
+        got = run_window_stream(spark, source, out, max_files_per_trigger=1).select("window", "n_records")
+        expected = windows_of(txn, 5).select("window", "n_records")
+    elif job == "pairs":
+        # A pane that never fills holds all pairs of an id until the end.
+        got = records.run_pane_pair_stream(spark, source, car_source, out, 10**6, max_files_per_trigger=1)
+        expected = join_within_panes(
+            txn, cars, "id", "car_id", "received_at", 10**6, [received.alias("txn_received_at")], [received.alias("car_received_at")]
+        )
+    else:
+        got = records.run_outer_join_stream(spark, source, car_source, out, True, 1)
+        expected = txn.select("id", received.alias("txn_received_at")).join(
+            cars.select("car_id", received.alias("car_received_at")), F.col("id") == F.col("car_id"), "full"
+        )
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_numbering_goes_on_without_a_join_on_the_key_alone(spark, txn):
+    from lexrec.operators.panes import number_rows
+
+    earlier = txn.where("email is not null").groupBy("email").agg(F.count("*").alias("n"))
+    numbered = number_rows(txn.select("email", "received_at", "id"), ["received_at", "id"], ["email"], after=earlier)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("__pid" in line for line in joins)
+    ranks = numbered.groupBy("email").agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.count("*").alias("rows"))
+    ranks = ranks.join(earlier, "email", "left").where("last <> rows + coalesce(n, 0) or first <> coalesce(n, 0) + 1")
+    assert ranks.count() == 0
