@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexrec.plans import enrichment, history, make_report, records, windows, word_jobs, word_store
+from lexrec.plans import collocations, enrichment, history, make_report, records, statements, windows, word_jobs, word_store
 from lexrec.streaming import enrichment as stream_enrichment
 from lexrec.streaming import nearby
 from lexrec.streaming import panes as stream_panes
@@ -61,6 +61,8 @@ JOBS: dict[str, Job] = {
     "sink_join_taps": enrichment.sink_join_taps,
     "enrich_records_as_received": history.enrich_records_as_received,
     "enriched_record_history": history.enriched_record_history,
+    "word_collocations": collocations.word_collocations,
+    "account_statements": statements.account_statements,
     "monthly_make_report": make_report.monthly_make_report,
     "transactions_latest_by_id": records.transactions_latest_by_id,
     "cars_latest_by_id": records.cars_latest_by_id,

@@ -13,8 +13,11 @@ time, or a sum), so the result does not depend on the order of merges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lexrec.operators.versions import latest_by_key
 from lexrec.sources.tables import read_existing
@@ -32,6 +35,10 @@ class DeltaTable:
     """A stored table kept as a compacted base plus per-batch deltas."""
 
     compact_every = 16
+    # Column whose hash deals the stored rows into folders, so that a reader of few keys
+    # opens few of them.
+    bucket_by: str | None = None
+    buckets = 32
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -66,7 +73,7 @@ class DeltaTable:
         if any(r.kind == "delta" and r.batch_id == batch_id for r in log):
             return False
         version = max((r.version for r in log), default=0) + 1
-        self.reduce(batch).write.mode("overwrite").parquet(f"{self.path}/delta/v={version}")
+        self._write(self.reduce(batch), f"{self.path}/delta/v={version}")
         self._append_log(batch_id, version, "delta")
         base = max((r.version for r in log if r.kind == "base"), default=0)
         pending = sum(1 for r in log if r.kind == "delta" and r.version > base) + 1
@@ -78,24 +85,48 @@ class DeltaTable:
         """The reduced rows stored for ``batch_id`` (None if it was never merged)."""
         for r in self._log():
             if r.kind == "delta" and r.batch_id == batch_id:
-                return self.spark.read.parquet(f"{self.path}/delta/v={r.version}")
+                return self._stored([f"{self.path}/delta/v={r.version}"])
         return None
 
+    def _bucket(self) -> Column:
+        # The hash that also deals rows to tasks, so that each task writes few buckets.
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.bucket_by:
+            rows.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+
+    def _stored(self, paths: list[str], near: DataFrame | None = None) -> DataFrame:
+        if not self.bucket_by:
+            return self.spark.read.parquet(*paths)
+        reader = self.spark.read.schema(self.empty().schema.add("bucket", IntegerType()))
+        rows = reduce(DataFrame.union, [reader.parquet(path) for path in paths])
+        if near is not None:
+            touched = [r.bucket for r in near.select(self._bucket().alias("bucket")).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(touched))
+        return rows.drop("bucket")
+
     def _parts(self, log: list) -> list[str]:
         base = max((r.version for r in log if r.kind == "base"), default=0)
         paths = [f"{self.path}/base/v={base}"] if base else []
         paths += [f"{self.path}/delta/v={r.version}" for r in log if r.kind == "delta" and r.version > base]
         return paths
 
-    def read(self) -> DataFrame:
-        """The combined table over every logged batch."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The combined table over every logged batch.
+
+        With ``near``, only the buckets that hold its keys are read. Their other keys are
+        in the result too.
+        """
         paths = self._parts(self._log())
         if not paths:
             return self.empty()
         if len(paths) == 1:
             # A base or a single delta is already reduced.
-            return self.spark.read.parquet(paths[0])
-        return self.combine(self.spark.read.parquet(*paths))
+            return self._stored(paths, near)
+        return self.combine(self._stored(paths, near))
 
     def compact(self) -> None:
         """Write the combined table as a new base."""
@@ -103,9 +134,7 @@ class DeltaTable:
         if not self._parts(log):
             return
         version = max(r.version for r in log) + 1
-        self.combine(self.spark.read.parquet(*self._parts(log))).write.mode("overwrite").parquet(
-            f"{self.path}/base/v={version}"
-        )
+        self._write(self.combine(self._stored(self._parts(log))), f"{self.path}/base/v={version}")
         self._append_log(f"compaction-{version}", version, "base")
 
 

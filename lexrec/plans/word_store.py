@@ -25,6 +25,8 @@ class WordCountStore(DeltaTable):
     ``steps`` and ``pattern`` select and transform the counted words, as in a word job.
     """
 
+    bucket_by = "pk"
+
     def __init__(self, spark: SparkSession, path: str, steps=(), pattern: str | None = None, text: str = "text"):
         super().__init__(spark, path)
         self.steps = tuple(steps)

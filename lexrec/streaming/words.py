@@ -37,8 +37,9 @@ class RankRefresher(CountMerger):
 
     Counts only grow, so a word the micro-batch did not touch and that was not in
     the previous top k cannot enter it. Only the previous top k and the touched
-    words are looked up in the store (a semi-join the optimizer applies before
-    the store's aggregation), instead of re-ranking every stored word.
+    words are looked up in the store, in the buckets that hold them (a semi-join the
+    optimizer applies before the store's aggregation), instead of re-ranking every
+    stored word.
     """
 
     def __init__(self, store: WordCountStore, query: str, job: WordJob, entries: DataFrame, out: str):
@@ -52,7 +53,7 @@ class RankRefresher(CountMerger):
         touched = self.store.delta_of(f"{self.query}:{batch_id}").select("pk")
         previous = latest_version(self.spark, f"{self.out}/top", batch_id)
         candidates = touched if previous is None else touched.unionByName(previous.select("pk"))
-        totals = self.store.read().join(candidates, "pk", "left_semi")
+        totals = self.store.read(near=candidates).join(candidates, "pk", "left_semi")
         top_path = f"{self.out}/top/batch={batch_id}"
         top_k(totals, self.job.k).write.mode("overwrite").parquet(top_path)
         top = self.spark.read.parquet(top_path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lexrec.operators import dictionary
 from lexrec.operators.sketches import approx_top
 from lexrec.operators.words import count_words, tokenize, top_k, words
 from lexrec.plans.word_jobs import LOWER_PLAIN, SHIFTED_INNER, SHIPPED_JOBS, UPPER_OUTER, rank_words, rank_words_multi
+from lexrec.plans.word_store import WordCountStore
 
 CORPUS = [
     "Dear heart, I am ill; all is pain!",
@@ -110,3 +113,18 @@ def test_equally_common_words_fill_the_top(spark):
     words = spark.range(60_000).select(F.concat(F.lit("w"), "id").alias("word"))
     top = approx_top(words, 10).collect()
     assert len(top) == 10 and all(0 <= r.hits <= 1 for r in top)
+
+
+def test_few_words_are_looked_up_in_few_buckets(spark):
+    store = WordCountStore(spark, tempfile.mkdtemp(prefix="run-"))
+    store.merge(spark.createDataFrame([(" ".join(f"w{i}" for i in range(2000)),)], "text string"), "first")
+    store.merge(spark.createDataFrame([("",)], "text string"), "without words")
+    store.merge(spark.createDataFrame([("w7 w7 w8",)], "text string"), "second")
+    near = spark.createDataFrame([("w7",)], "pk string")
+    few = store.read(near=near)
+    assert {r.pk: r.hits for r in few.where("pk in ('w7', 'w9')").collect()}.get("w7") == 3
+    opened = store._stored(store._parts(store._log()), near).select(F.input_file_name()).distinct().collect()
+    assert len({file.split("bucket=")[1].split("/")[0] for file, in opened}) == 1
+    assert store.read().count() == 2000 and few.count() < 200
+    store.compact()
+    assert store.read().agg({"hits": "sum"}).first()[0] == 2003
