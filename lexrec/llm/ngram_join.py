@@ -6,7 +6,11 @@ fragments, so that a document becomes a row of segments (vertical partitioning).
 1. *Candidates.* Two sets of similarity t differ in at most d n-grams, d being a
    fixed share of their sizes. With d + 1 fragments one of them holds no
    difference, so both documents have an equal segment there. Documents that
-   share a (fragment, segment) key are compared; no link can be missed.
+   share a (fragment, segment) key are compared; no link can be missed. Unrelated
+   documents can share an empty segment. So there are some more fragments, the spare
+   ones: at least as many equal segments and one more are then sure. A document with no
+   more empty segments than that has an equal one that isn't empty, and needs no keys
+   for the empty ones.
 2. *Overlaps.* For the pairs left, the overlap is counted in each part of the
    order on its own and then summed per pair.
 
@@ -56,6 +60,11 @@ def _class_of(size: int) -> int:
     return c
 
 
+def _spare_fragments(smallest: int, fragments: int) -> int:
+    """Somewhat more than the fragments that a set of ``smallest`` n-grams leaves empty on average."""
+    return int(1.5 * fragments * np.exp(-smallest / fragments)) + 2
+
+
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the segments of a sorted set, for each size class in which it can have partners."""
     n = len(grams)
@@ -66,11 +75,15 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         fragments = _largest_difference(largest, largest * 100 // percent, percent) + 1
         if fragments == 1:
             continue  # such sets are linked only if equal
+        spare = _spare_fragments(_class_start(c), fragments)
+        fragments += spare
         cuts = (np.arange(1, fragments, dtype=np.float64) * (2.0**64 / fragments)).astype(np.uint64)
         ends = np.concatenate([[0], np.searchsorted(grams, cuts), [n]])
         segment = sums[ends[1:]] - sums[ends[:-1]]
         place = np.arange(fragments, dtype=np.uint64) + np.uint64(c << 40)
-        keys.append(mix(segment + mix(place + np.uint64(1))))
+        found = mix(segment + mix(place + np.uint64(1)))
+        filled = ends[1:] > ends[:-1]
+        keys.append(found if fragments - np.count_nonzero(filled) > spare else found[filled])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
