@@ -27,12 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id, once if it is repeated.
 
-    Documents without an id stay as they are, since nothing tells them apart.
+    Documents are told apart by id and text, so different texts that share an id, or
+    have none, stay. Texts without words, null ones included, are no copies of one
+    another. An empty table stays empty.
     """
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null"))
+    unnamed = F.col("doc_id").isNull()
+    row = F.struct(unnamed.alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("__row", row)
+    groups = near_duplicate_groups(keyed, "__row")
+    kept = groups.where("__row = component_id").select("__row").distinct()
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
