@@ -41,6 +41,8 @@ from lexrec.sources.tables import table_path
 _CLASS_RATIO = 1.3
 #: Parts of the order in which the overlap of a pair is counted.
 _PARTS = 8
+#: Values of the hash by which texts are picked for a second reading; bounds what is broadcast.
+_SPOTS = 1 << 20
 
 
 def _largest_difference(a, b, percent: int):
@@ -91,50 +93,67 @@ def _digest(grams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(grams.tobytes())
 
 
-def _summaries(size: int, percent: int):
-    schema = pa.schema(
-        [("digest", pa.binary()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))]
-    )
+def _summaries(size: int):
+    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("parity", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, keys, parities = [], [], [], []
+            digests, sizes, parities = [], [], []
             for raw in batch.column(1).to_pylist():
                 grams = np.unique(gram_hashes(raw, size))
                 digests.append(_digest(grams))
                 sizes.append(len(grams))
-                keys.append(segment_keys(grams, percent).view(np.int64))
                 odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
                 parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            columns = [pa.array(v, t) for v, t in zip((digests, sizes, keys, parities), schema.types)]
+            columns = [pa.array(v, t) for v, t in zip((digests, sizes, parities), schema.types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *schema.names])
 
     return run
 
 
+def _keys(size: int, percent: int):
+    """The keys of each different set in a task, with the first half of its digest as ``mark``.
+
+    So a large group of copies gives no more rows for a key than there are tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in batches:
+            marks, keys = [], []
+            for raw in batch.column(0).to_pylist():
+                grams = np.unique(gram_hashes(raw, size))
+                digest = _digest(grams)
+                if digest not in seen:
+                    seen.add(digest)
+                    marks.append(int.from_bytes(digest[:8], "big", signed=True))
+                    keys.append(segment_keys(grams, percent).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(marks, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["mark", "keys"])
+
+    return run
+
+
 def _segments(size: int):
     """Per document and part of the order: the n-gram hashes in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, digests, parts, segments = [], [], [], []
-            for i, raw in enumerate(batch.column(1).to_pylist()):
+            digests, parts, segments = [], [], []
+            for raw in batch.column(1).to_pylist():
                 grams = np.unique(gram_hashes(raw, size))
                 digest = _digest(grams)
                 cuts = np.searchsorted(grams, np.arange(1, _PARTS, dtype=np.uint64) << np.uint64(61))
                 for part, segment in enumerate(np.split(grams, cuts)):
-                    at.append(i)
                     digests.append(digest)
                     parts.append(part)
                     segments.append(segment.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(at, pa.int64())),
                     pa.array(digests, pa.binary()),
                     pa.array(parts, pa.int32()),
                     pa.array(segments, pa.list_(pa.int64())),
                 ],
-                ["id", "digest", "part", "grams"],
+                ["digest", "part", "grams"],
             )
 
     return run
@@ -150,11 +169,34 @@ def _may_link(l: str, r: str, percent: int) -> Column:
     )
 
 
+def _segments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The n-grams of all nodes in ``pairs``, one row for each part of the order: ``node, part, grams``.
+
+    The texts are read again for that. Most of the others are left out by a hash of
+    their id, of which there are few enough to broadcast, before any n-gram is shuffled.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(ends, "node").select("node", "id", "digest")
+    spot = F.pmod(F.xxhash64("id"), F.lit(_SPOTS)).alias("spot")
+    reread = texts.select("*", spot).join(F.broadcast(wanted.select(spot).distinct()), "spot", "left_semi").drop("spot")
+    found = reread.mapInArrow(_segments(size), "digest binary, part int, grams array<long>")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part")
+    # Repeated rows end before the shuffle, and the join then finds both sides in place.
+    return stored(
+        found.dropDuplicates(["digest", "part"])
+        .join(wanted.select("node", "digest", parts), ["digest", "part"])
+        .select("node", "part", "grams"),
+        "ngram-segments",
+    )
+
+
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` (with sizes ``na, nb``) whose summed partial overlaps reach the similarity."""
+    pairs = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
     left = segments.select(F.col("node").alias("a"), "part", F.col("grams").alias("ga"))
     right = segments.select(F.col("node").alias("b"), "part", F.col("grams").alias("gb"))
-    partial = pairs.join(left, "a").join(right, ["b", "part"]).select(
+    # Both sides are dealt alike, so the segments are shuffled once.
+    partial = pairs.join(left, ["a", "part"]).join(right, ["b", "part"]).select(
         "a", "b", "na", "nb", F.size(F.array_intersect("ga", "gb")).alias("overlap")
     )
     summed = partial.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("both"))
@@ -176,9 +218,7 @@ def near_duplicate_groups(
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("raw"))
     summaries = stored(
-        texts.mapInArrow(
-            _summaries(size, percent), f"id {id_type}, digest binary, n long, keys array<long>, parity array<long>"
-        ).withColumn("node", F.monotonically_increasing_id()),
+        texts.mapInArrow(_summaries(size), f"id {id_type}, digest binary, n long, parity array<long>").withColumn("node", F.monotonically_increasing_id()),
         "ngram-summaries",
     )
 
@@ -192,26 +232,20 @@ def near_duplicate_groups(
         .drop("row"),
         "ngram-nodes",
     )
-    keyed = summaries.select("node", "keys").join(nodes.select("node"), "node", "left_semi")
 
     # Members of the blocks: nodes that share the segment of a fragment with another one.
-    members = stored(
-        keyed.select("node", F.explode("keys").alias("key"))
+    keyed = texts.select("raw").mapInArrow(_keys(size, percent), "mark long, keys array<long>")
+    shared = (
+        keyed.select("mark", F.explode("keys").alias("key"))
+        .repartition("key")
+        .dropDuplicates(["key", "mark"])
         .withColumn("others", F.count(F.lit(1)).over(Window.partitionBy("key")) - 1)
-        .where("others > 0"),
-        "ngram-blocks",
+        .where("others > 0")
     )
+    mark = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long").alias("mark")
+    members = stored(shared.join(nodes.select("node", mark), "mark").select("node", "key", "others"), "ngram-blocks")
     central = members.groupBy("node").agg(F.sum("others").alias("central"))
     sketches = stored(nodes.join(central, "node").select("node", "id", "digest", "n", "parity", "central"), "ngram-sketches")
-    rereads = texts.join(sketches.select(F.col("id").alias("known")).distinct(), F.col("id").eqNullSafe(F.col("known")), "left_semi")
-    segments = rereads.mapInArrow(_segments(size), f"id {id_type}, digest binary, part int, grams array<long>")
-    # Repeated rows end before the shuffle, and the join then finds both sides in place.
-    segments = segments.select("digest", "part", "grams").dropDuplicates(["digest", "part"])
-    parts = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part")
-    segments = stored(
-        segments.join(sketches.select("node", "digest", parts), ["digest", "part"]).select("node", "part", "grams"),
-        "ngram-segments",
-    )
 
     described = members.join(sketches.select("node", "n", "parity", "central"), "node")
     hub = F.max(F.struct("central", "node", "n", "parity")).alias("hub")
@@ -223,7 +257,8 @@ def near_duplicate_groups(
         .select(*columns)
         .distinct()
     )
-    links = stored(_links(to_hub, segments, percent), "ngram-links")
+    to_hub = stored(to_hub, "ngram-pairs")
+    links = stored(_links(to_hub, _segments_of(to_hub, nodes, texts, size), percent), "ngram-links")
     groups = connected_components(links)
 
     # Pairs that the hubs did not settle: members of a block in different groups.
@@ -247,7 +282,8 @@ def near_duplicate_groups(
         .select(*columns)
         .distinct()
     )
-    more = _links(rest, segments, percent)
+    rest = stored(rest, "ngram-open-pairs")
+    more = _links(rest, _segments_of(rest, nodes, texts, size), percent)
     groups = connected_components(links.union(more))
 
     named = nodes.select("node", "digest", "id").join(groups, "node", "left")
