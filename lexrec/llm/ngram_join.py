@@ -244,31 +244,31 @@ def near_duplicate_groups(
     )
     mark = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long").alias("mark")
     members = stored(shared.join(nodes.select("node", mark), "mark").select("node", "key", "others"), "ngram-blocks")
+    # The most central member of a block is the one that shares most keys with others.
     central = members.groupBy("node").agg(F.sum("others").alias("central"))
-    sketches = stored(nodes.join(central, "node").select("node", "id", "digest", "n", "parity", "central"), "ngram-sketches")
-
-    described = members.join(sketches.select("node", "n", "parity", "central"), "node")
-    hub = F.max(F.struct("central", "node", "n", "parity")).alias("hub")
-    hubs = described.groupBy("key").agg(hub).select("key", "hub.*")
-    columns = [F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb")]
+    hubs = members.join(central, "node").groupBy("key").agg(F.max(F.struct("central", "node"))["node"].alias("hub"))
+    met = members.select("key", "node").join(hubs, "key").where("node <> hub").select("node", "hub").distinct()
+    # Sizes and sketches join the few different pairs, not the many keys.
+    sketches = nodes.select("node", "n", "parity")
     to_hub = (
-        described.alias("l")
-        .join(hubs.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.node") != F.col("r.node")) & _may_link("l", "r", percent))
-        .select(*columns)
-        .distinct()
+        met.join(sketches.select("node", F.struct("n", "parity").alias("l")), "node")
+        .join(sketches.select(F.col("node").alias("hub"), F.struct("n", "parity").alias("r")), "hub")
+        .where(_may_link("l", "r", percent))
+        .select(F.col("node").alias("a"), F.col("hub").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb"))
     )
     to_hub = stored(to_hub, "ngram-pairs")
     links = stored(_links(to_hub, _segments_of(to_hub, nodes, texts, size), percent), "ngram-links")
     groups = connected_components(links)
 
     # Pairs that the hubs did not settle: members of a block in different groups.
-    labelled = described.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     block = Window.partitionBy("key")
     open_blocks = stored(
         labelled.withColumn("least", F.min("component").over(block))
         .withColumn("most", F.max("component").over(block))
         .where("least < most")
-        .select("key", "node", "n", "parity", "component"),
+        .select("key", "node", "component")
+        .join(sketches, "node"),
         "ngram-open-blocks",
     )
     rest = (
@@ -279,7 +279,7 @@ def near_duplicate_groups(
             & (F.col("l.component") < F.col("r.component"))
             & _may_link("l", "r", percent),
         )
-        .select(*columns)
+        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb"))
         .distinct()
     )
     rest = stored(rest, "ngram-open-pairs")
