@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexrec.llm.components import connected_components
-from lexrec.llm.grams import gram_hashes, mix, rows, stored
+from lexrec.llm.grams import gram_hashes, mix, stored
 from lexrec.sources.tables import table_path
 
 #: Sizes are put in classes that grow by this ratio; each has its own number of fragments.
