@@ -5,7 +5,8 @@ therefore put in size classes, and for each class documents are cut into
 overlapping windows of twice its largest item. Every passage of an item's length
 lies whole in one window, where the item is a fair share of the n-grams, so that
 their MinHash values soon agree. Each agreement is checked exactly: the share of
-the item's n-grams that the whole document has.
+the item's n-grams that the whole document has. An item of fewer words than an n-gram
+is looked up as a run of just its words.
 
 The items are a stated query set. They are read in blocks of bounded size, each
 broadcast on its own, and documents never move.
@@ -40,10 +41,14 @@ class ItemIndex:
         self.size, self.share = size, share
         self.factors = np.random.default_rng(7).integers(0, 2**63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
         self.ids, self.grams, by_stride, repetitive = [], [], {}, []
+        short: dict[int, list[tuple[int, str]]] = {}
         for item_id, raw in items:
             grams = gram_hashes(raw, size)
             if not len(grams):
                 continue
+            if (words := len(raw.split())) < size:
+                short.setdefault(words, []).append((int(grams[0]), item_id))
+                continue
             stride = max(_LEAST_STRIDE, 1 << (len(grams) - 1).bit_length())
             distinct = np.unique(grams)
             regular = len(distinct) >= 0.45 * stride
@@ -60,6 +65,7 @@ class ItemIndex:
         values = np.concatenate([self.grams[i] for i in repetitive]) if repetitive else np.empty(0, np.uint64)
         order = np.argsort(values)
         self.rest = (owners[order][None], values[order][None])
+        self.short = [(words, np.array([g for g, _ in found], np.uint64), [i for _, i in found]) for words, found in short.items()]
 
     @staticmethod
     def _agreeing(found: set, documents: np.ndarray, values: np.ndarray, members: np.ndarray, known: np.ndarray) -> None:
@@ -112,6 +118,10 @@ class ItemIndex:
                         {"item_id": self.ids[item], "shared": shared, "containment": shared / len(self.grams[item])}
                     )
             group, first, total = [], at + 1, 0
+        for words, grams, ids in self.short:
+            for found, raw in zip(out, texts):
+                present = np.flatnonzero(np.isin(grams, gram_hashes(raw, words)))
+                found.extend({"item_id": ids[i], "shared": 1, "containment": 1.0} for i in present)
         return out
 
 
@@ -121,9 +131,11 @@ def leaked_items(
     """The items that a text contains: an array of ``item_id, shared, containment``.
 
     An item is contained if the text has at least ``share`` of its distinct
-    n-grams of ``size`` words. An item of fewer words is one n-gram and is found
-    only in a text of just these words; one without words is never found. Null
-    and empty texts contain nothing. Items that share an id are looked up one by one.
+    n-grams of ``size`` words. An item of fewer words is contained if its words follow
+    one another anywhere in the text, so a common word as an item is in many texts; one
+    without words is never found. Null and empty texts contain nothing, and without
+    items no text does. Items that share an id are looked up one by one, and repeated
+    texts give the same result each time.
     """
     id_type = items.schema[id_col].dataType.simpleString()
     kept = items.where(F.col(text_col).isNotNull()).select(
