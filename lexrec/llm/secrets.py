@@ -11,6 +11,8 @@ random string costs nearly all of its entropy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -77,18 +79,29 @@ def find_secrets(text: str | None, meter: NoveltyMeter) -> list[tuple[int, int,
     """``start, kind, end`` of every secret, sorted; positions in code points, the end exclusive.
 
     Pattern spans of different kinds may overlap. A novel span never overlaps a pattern span.
+    Null, empty and harmless texts have none. The work grows with the length of the text.
     """
     text = text or ""
     spans = _base_spans(text)
-    taken = 0
+    starts = [start for start, _, _ in spans]
+    # Up to each span, the furthest end so far.
+    ends = list(accumulate((end for _, _, end in spans), max))
     novel = []
+    taken = 0
+    candidate = _CANDIDATE.search(text)
     for context in _CONTEXT.finditer(text):
         stop = context.end() + _REACH
         at = max(context.end(), taken)
-        while at <= stop and (candidate := _CANDIDATE.search(text, at)) and candidate.start() <= stop:
+        while candidate and at <= stop:
+            if candidate.start() < at:
+                candidate = _CANDIDATE.search(text, at)
+                continue
+            if candidate.start() > stop:
+                break
             start, at = candidate.span()
             taken = at
-            overlaps = any(s < at and start < e for s, _, e in spans)
+            before = bisect_left(starts, at)
+            overlaps = before and ends[before - 1] > start
             if not overlaps and meter.per_character(text, start, at) >= LEAST_NOVELTY:
                 novel.append((start, KINDS.index("novel"), at))
     return sorted(spans + novel)
