@@ -6,16 +6,17 @@ in numpy on a bounded sample of labelled rows. After training, embeddings and
 softmax collapse into one small table of scores per hashed subword, which is what
 tasks use.
 
-Scores are calibrated on rows kept out of the training, by a temperature and a
-confidence below which a text is rejected as none of the known languages. Subwords
-never seen in training score nothing, so a text in an unknown script stays near
-even odds.
+Scores are calibrated on rows kept out of the training. The softmax only tells the
+known languages apart, and may be sure of one for a text in none of them. Whether a
+text is rejected therefore depends on its familiarity: how likely its subwords are in
+the predicted language. The limit lies between the language's own texts and those of
+the others, which stand for languages that are not known.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SPACE = np.uint32(32)
 #: Characters that are hashed at a time.
 _PIECE = 1 << 20
+#: Subwords of usual familiarity that count along with a text's own, so that a rare name alone is not rejected.
+_BENEFIT = 10
 
 
 def subword_counts(text: str | None) -> np.ndarray | None:
@@ -39,9 +42,13 @@ def subword_counts(text: str | None) -> np.ndarray | None:
 
     Subwords are runs of 2 to 4 letters inside a lower-cased word, its ends marked by a space.
     """
-    words = " ".join(_WORD.findall((text or "").lower()))
-    if not words:
+    found = _WORD.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):
+        # Numerals like superscripts count as word characters, but are no letters.
+        found = "".join(c if c.isalpha() else " " for w in found for c in (*w, " ")).split()
+    if not found:
         return None
+    words = " ".join(found)
     codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
     counts = np.zeros(_BUCKETS, np.int64)
     for start in range(0, len(codes), _PIECE):
@@ -67,18 +74,32 @@ def subword_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores of each hashed subword for each language, and the calibration."""
+    """Scores of each hashed subword for each language, and the calibration.
+
+    ``familiarity`` holds the log probability of each subword in each language,
+    ``usual`` and ``limits`` the median of a language's own texts and the value below
+    which a text is rejected.
+    """
 
     languages: list[str]
     scores: np.ndarray
+    familiarity: np.ndarray
     temperature: float = 1.0
-    least_confidence: float = 0.0
+    usual: np.ndarray | None = None
+    limits: np.ndarray | None = None
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
         logits = means / self.temperature
         odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
         return odds / odds.sum(axis=-1, keepdims=True)
 
+    def is_strange(self, counts: np.ndarray, language: int) -> bool:
+        """Whether a text with these subwords is unlike the texts of the language."""
+        if self.limits is None:
+            return False
+        logs = counts @ self.familiarity[:, language] + _BENEFIT * self.usual[language]
+        return bool(logs / (counts.sum() + _BENEFIT) < self.limits[language])
+
 
 def train(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 12) -> LanguageModel:
     """Stochastic gradient descent on rows of subword counts; a fifth of the rows calibrates."""
@@ -109,28 +130,36 @@ def train(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
             weights -= rate * hidden.T @ error / len(rows)
             step += 1
     embeddings[~counts[used].any(axis=0)] = 0
-    model = LanguageModel(languages, embeddings @ weights)
-    return _calibrated(model, np.stack([means(np.array([r]))[0] @ model.scores for r in held]), labels[held]) if len(held) else model
+    totals = np.stack([counts[used[labels[used] == k]].sum(axis=0, dtype=np.float64) + 0.5 for k in range(len(languages))], axis=1)
+    model = LanguageModel(languages, embeddings @ weights, np.log(totals / totals.sum(axis=0)).astype(np.float32))
+    if not len(held):
+        return model
+    known = [means(np.array([r]))[0] for r in held]
+    return _calibrated(model, np.stack([m @ model.scores for m in known]), np.stack([m @ model.familiarity for m in known]), labels[held])
 
 
-def _calibrated(model: LanguageModel, means: np.ndarray, labels: np.ndarray) -> LanguageModel:
-    """The temperature of the least log loss, and half the way from even odds to the least sure right answer.
+def _calibrated(model: LanguageModel, means: np.ndarray, familiar: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """The temperature of the least log loss, and the limits of familiarity.
 
     The right answer counts as sure to (n + 1) / (n + 2) only: n rows can show no more than that.
+    A limit lies halfway between the least familiar hundredth of a language's texts and the
+    median of the others' texts, or even odds of all subwords where there is no other language.
+    A language without a text here rejects nothing.
     """
     sure = (len(labels) + 1) / (len(labels) + 2)
 
     def loss(temperature: float) -> float:
-        odds = LanguageModel(model.languages, model.scores, temperature).probabilities(means)
+        odds = replace(model, temperature=temperature).probabilities(means)
         right = odds[np.arange(len(labels)), labels]
         return -(sure * np.log(right + 1e-12) + (1 - sure) * np.log(1 - right + 1e-12)).mean()
 
-    best = min(np.geomspace(0.02, 20, 60), key=loss)
-    odds = LanguageModel(model.languages, model.scores, best).probabilities(means)
-    right = odds.argmax(axis=1) == labels
-    even = 1 / len(model.languages)
-    least = (even + odds.max(axis=1)[right].min()) / 2 if right.any() else even
-    return LanguageModel(model.languages, model.scores, float(best), float(least))
+    usual, limits = np.zeros(len(model.languages)), np.full(len(model.languages), -np.inf)
+    for k in range(len(model.languages)):
+        own, others = familiar[labels == k, k], familiar[labels != k, k]
+        if len(own):
+            usual[k] = np.median(own)
+            limits[k] = (np.quantile(own, 0.01) + (np.median(others) if len(others) else -np.log(_BUCKETS))) / 2
+    return replace(model, temperature=float(min(np.geomspace(0.02, 20, 60), key=loss)), usual=usual, limits=limits)
 
 
 def fit(
@@ -145,7 +174,7 @@ def fit(
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((_BUCKETS, 0)))
+        return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros((_BUCKETS, 0)))
     quota = max(1, max_rows // len(sizes))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, quota / n))])
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < F.element_at(share, F.col(lang_col)) * (1 << 20)
@@ -166,7 +195,8 @@ def _sparse(texts: pa.Array) -> pa.Array:
         counts = subword_counts(text)
         at = np.flatnonzero(counts) if counts is not None else np.empty(0, np.int64)
         buckets.append(at.astype(np.uint16).tobytes())
-        times.append(np.minimum(counts[at], 65_535).astype(np.uint16).tobytes() if len(at) else b"")
+        # Only shares matter, so the counts of a very long text are scaled down together.
+        times.append(np.ceil(counts[at] * min(1.0, 65_535 / counts.max())).astype(np.uint16).tobytes() if len(at) else b"")
     return pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(times, pa.binary())], ["buckets", "times"])
 
 
@@ -174,8 +204,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """``lang_pred, score, rejected`` of each whole text.
 
     ``lang_pred`` is the likeliest known language and ``score`` its calibrated
-    probability; ``rejected`` tells that this is too low to trust. A null text or
-    one without letters is ``und``, with score 0, and rejected.
+    probability; ``rejected`` tells that the text is not like those of that language.
+    A null text or one without letters is ``und``, with score 0, and rejected. Equal
+    texts get equal results.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -191,7 +222,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             best = int(odds.argmax())
             langs.append(model.languages[best])
             scores.append(float(odds[best]))
-            rejected.append(bool(odds[best] < model.least_confidence))
+            rejected.append(model.is_strange(counts, best))
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             ["lang_pred", "score", "rejected"],
