@@ -39,8 +39,10 @@ _BLOCK = frozenset(
 )
 # Tags that another tag of the same name closes.
 _SELF_CLOSING = frozenset("p li dt dd tr td th".split())
-# Tags of page furniture.
-_FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
+# Tags of page furniture. An article element inside one of the first is a teaser or a remark, not the page's article;
+# forms and headers may hold the whole page.
+_ASIDE = frozenset("aside dialog footer menu nav".split())
+_FURNITURE = frozenset("button form header".split())
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs complementary consent contentinfo "
@@ -51,6 +53,9 @@ _FURNITURE_WORDS = frozenset(
 # Words that mark what follows an article; an article element inside is no main text either.
 _AFTER_WORDS = frozenset("comment comments discussion disqus recommended related replies reply respond".split())
 
+# A class that starts with one of these words tells what the element has around or inside it, not what it is.
+_LAYOUT_WORDS = frozenset("has have hide no not with without".split())
+
 _OTHER, _ARTICLE, _MARKED, _AFTER = range(4)
 
 
@@ -62,11 +67,19 @@ class Block(NamedTuple):
 
 
 def _zone_of(tag: str, attributes: str, around: int) -> int:
-    words = {w for names in _NAMES.findall(attributes) for w in re.findall("[a-z]+", names.lower())} if attributes else set()
-    if around == _AFTER or words & _AFTER_WORDS and tag not in ("html", "body", "main"):
+    words: set[str] = set()
+    for names in _NAMES.findall(attributes) if attributes else ():
+        for name in names.lower().split():
+            parts = re.findall("[a-z]+", name)
+            if parts and parts[0] not in _LAYOUT_WORDS:
+                words.update(parts)
+    if around == _AFTER or tag in _ASIDE or words & _AFTER_WORDS and tag not in ("html", "body", "main"):
         return _AFTER
     if tag in ("article", "main"):
         return _ARTICLE
+    if tag == "header" and around == _ARTICLE and not words & _FURNITURE_WORDS - {"header"}:
+        # The header of an article holds its title.
+        return _ARTICLE
     if tag in _FURNITURE or words & _FURNITURE_WORDS and tag not in ("html", "body"):
         return _MARKED
     return around
@@ -156,7 +169,8 @@ def grow(rows: np.ndarray, labels: np.ndarray, least: int = 2):
     if feature is None:
         return bool(share >= 0.5)
     below = rows[:, feature] < threshold
-    return feature, threshold, grow(rows[below], labels[below], least), grow(rows[~below], labels[~below], least)
+    sides = grow(rows[below], labels[below], least), grow(rows[~below], labels[~below], least)
+    return sides[0] if isinstance(sides[0], bool) and sides[0] == sides[1] else (feature, threshold, *sides)
 
 
 def is_main(tree, row: np.ndarray) -> bool:
@@ -170,10 +184,9 @@ def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
     """The labelled table: features of the blocks of the example pages, and whether each is main text."""
     rows, labels = [], []
     for page in PAGES:
-        blocks = text_blocks(page)
-        main = [b.text.startswith("+") for b in blocks]
-        rows.append(features(blocks))
-        labels += main
+        # The marks are no part of the text, so features are taken without them.
+        rows.append(features(text_blocks(page.replace("+ ", ""))))
+        labels += [b.text.startswith("+ ") for b in text_blocks(page)]
     return np.concatenate(rows), np.array(labels)
 
 
