@@ -3,21 +3,24 @@
 A document need not belong to one domain only. A naive Bayes classifier, fitted on
 a labelled table, gives each document a posterior over the domains, and its tokens
 count towards all of them by that share. Each document gets a rate: how often it
-occurs in the mixture, on average. Of all rates that give the domains their targets,
-those nearest to one are sought. They are linear in the posteriors, cut off at the
-least rate, so there is one slope per domain to find, by Newton's method.
-
-A step needs the token totals of the domains, and how they change with each slope,
-summed over all documents. Documents of equal posterior get equal rates. Everything
-runs as DataFrame expressions.
+occurs in the mixture, on average. The rates are fitted by projected gradient descent
+on the squared distance between the domains' expected token totals and their targets,
+starting from one.
+
+The gradient of a document's rate is linear in its posteriors. The steps therefore add
+up to one slope per domain, and rates are projected onto those allowed (no less than the
+least rate) wherever they are used, instead of being stored after each step. A step
+needs one sum per domain over all documents. Documents of equal posterior get equal
+rates. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexrec.llm.grams import stored
@@ -26,9 +29,9 @@ from lexrec.sources.tables import table_path
 #: A text speaks for its domain like this many independent words at most.
 _EVIDENCE = 10
 #: The share of documents whose recorded domain is taken to be wrong.
-_DOUBT = 0.0003
-#: Steps at most, and the share of a domain's tokens by which totals may miss their targets.
-_STEPS, _CLOSE = 100, 0.01
+_DOUBT = 0.01
+#: Steps at most, steps without getting nearer, and the share of a domain's tokens by which totals may miss their targets.
+_STEPS, _STALLED, _CLOSE = 300, 20, 0.01
 
 
 def _words(text: Column) -> Column:
@@ -37,32 +40,37 @@ def _words(text: Column) -> Column:
 
 def domain_words(
     labelled: DataFrame, rows: dict[str, int], domains: list[str], id_col: str, text_col: str, domain_col: str,
-    vocabulary: int = 500, max_rows: int = 10_000,
+    vocabulary: int = 2000, max_rows: int = 10_000,
 ) -> DataFrame:
-    """``word, odds``: the log probability of frequent words in each domain, less its mean over the domains.
+    """``word, odds``: the log probability of telling words in each domain, less its mean over the domains.
 
-    Counts words in about ``max_rows`` rows, drawn by a hash of their ids: as many of each
-    domain where there are enough. ``rows`` tells how many there are. The fewer words a
-    domain has, the more it is taken to use them as all domains do.
+    A word is telling if the texts that use it are spread over the domains more unevenly than
+    chance would have it; of more than ``vocabulary`` such words the most telling are used.
+    Counts texts among about ``max_rows`` rows, drawn by a hash of their ids: as many of each
+    domain where there are enough. ``rows`` tells how many there are. The fewer texts a
+    domain has, the more it is taken to use words as all domains do.
     """
     quota = max_rows / len(domains)
     share = F.coalesce(*[F.when(F.col(domain_col) == d, min(1.0, quota / max(rows.get(d, 0), 1))) for d in domains])
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20)
-    counts = (
+    names = [f"n{i}" for i in range(len(domains))]
+    counts = stored(
         labelled.where(drawn)
-        .select(F.explode(_words(F.col(text_col))).alias("word"), F.col(domain_col).alias("domain"))
+        .select(F.explode(F.array_distinct(_words(F.col(text_col)))).alias("word"), F.col(domain_col).alias("domain"))
         .groupBy("word")
-        .agg(
-            F.count(F.lit(1)).alias("all"),
-            *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)],
-        )
-        .orderBy(F.desc("all"), "word")
-        .limit(vocabulary)
+        .agg(F.count(F.lit(1)).alias("all"), *[F.count(F.when(F.col("domain") == d, 1)).alias(n) for n, d in zip(names, domains)]),
+        "word-counts",
     )
-    whole = Window.partitionBy()
-    usual = vocabulary * F.col("all") / F.sum("all").over(whole)
-    logs = [F.log((F.col(f"n{i}") + usual) / (F.sum(f"n{i}").over(whole) + vocabulary)) for i in range(len(domains))]
-    logged = counts.select("word", F.array(*logs).alias("logs"))
+    different, total, *sizes = (x or 0 for x in counts.agg(F.count("word"), F.sum("all"), *[F.sum(n) for n in names]).first())
+    # Twice the log likelihood ratio. By chance it follows a chi-squared distribution, and
+    # exceeds this bound for one in twenty vocabularies of this size.
+    uneven = [F.when(F.col(n) > 0, 2 * F.col(n) * F.log(F.col(n) * total / (F.col("all") * size))) for n, size in zip(names, sizes) if size]
+    telling = reduce(Column.__add__, [F.coalesce(u, F.lit(0.0)) for u in uneven], F.lit(0.0))
+    free, rare = len(domains) - 1, math.log(20 * max(different, 1))
+    chosen = counts.withColumn("telling", telling).where(F.col("telling") > free + 2 * math.sqrt(free * rare) + 2 * rare)
+    usual = vocabulary * F.col("all") / max(total, 1)
+    logs = [F.log((F.col(n) + usual) / (size + vocabulary)) for n, size in zip(names, sizes)]
+    logged = chosen.orderBy(F.desc("telling"), "word").limit(vocabulary).select("word", F.array(*logs).alias("logs"))
     mean = F.aggregate("logs", F.lit(0.0), lambda a, x: a + x) / len(domains)
     return logged.select("word", mean.alias("mean"), "logs").select(
         "word", F.transform("logs", lambda x: x - F.col("mean")).alias("odds")
@@ -137,24 +145,16 @@ def fit_rates(members: DataFrame, weights: list[float], least_rate: float = 0.0)
     ps = [F.col(f"p{i}") for i in range(len(weights))]
     least, start = float(least_rate), max(1.0, least_rate)
 
-    def linear(slopes: np.ndarray) -> Column:
-        return reduce(Column.__add__, [p * F.lit(float(slope)) for p, slope in zip(ps, slopes)], F.lit(start))
-
-    def measured(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The total of each domain, and its change with each slope."""
-        rate = linear(slopes)
-        free = F.when(rate > least - 1e-9, F.col("tokens")).otherwise(0)
-        weighed = members.select(*ps, (F.greatest(F.lit(least), rate) * F.col("tokens")).alias("weighed"), free.alias("free"))
-        each = weighed.select("*", F.posexplode(F.array(*ps)).alias("domain", "p"))
-        sums = each.groupBy("domain").agg(F.sum(F.col("p") * F.col("weighed")), *[F.sum(F.col("p") * F.col("free") * p) for p in ps])
-        found = np.zeros((len(ps), 1 + len(ps)))
-        for row in sums.collect():
-            found[row[0]] = row[1:]
-        return found[:, 0], found[:, 1:]
-
-    slopes = np.zeros(len(ps))
-    totals, change = measured(slopes)
-    sizes, at_first = change.sum(axis=1), change
+    def projected(slopes: np.ndarray) -> Column:
+        return F.greatest(F.lit(least), reduce(Column.__add__, [p * F.lit(float(x)) for p, x in zip(ps, slopes)], F.lit(start)))
+
+    def totals(slopes: np.ndarray) -> np.ndarray:
+        weighed = members.select(*ps, (projected(slopes) * F.col("tokens")).alias("weighed"))
+        return np.array([x or 0.0 for x in weighed.agg(*[F.sum(p * F.col("weighed")) for p in ps]).first()])
+
+    slopes = ahead = np.zeros(len(ps))
+    found = totals(ahead)
+    sizes = found / start
     shares = np.where(sizes > 0, weights, 0.0)
     if not shares.sum():
         return F.lit(start)
@@ -163,16 +163,23 @@ def fit_rates(members: DataFrame, weights: list[float], least_rate: float = 0.0)
     whole = max(sizes.sum(), (least * sizes[wanted] / shares[wanted]).max())
     targets = np.where(wanted, whole * shares, least * sizes)
     units = np.where(sizes > 0, sizes, 1.0)
-    roots = np.sqrt(units)
+    nearest, waited, momentum = np.inf, 0, 0
     for _ in range(_STEPS):
-        missing = targets - totals
-        if (np.abs(missing) / units).max() < _CLOSE:
-            return F.greatest(F.lit(least), linear(slopes))
-        # A little of the first change keeps domains moving whose documents are all at the least rate.
-        scaled = (change + 0.001 * at_first) / np.outer(roots, roots)
-        slopes = slopes + np.linalg.lstsq(scaled, missing / roots, rcond=1e-9)[0] / roots
-        totals, change = measured(slopes)
-    raise ValueError(f"no rates found that meet the weights: totals {totals.round().tolist()}, targets {targets.round().tolist()}")
+        missing = targets - found
+        distance = np.abs(missing / units).max()
+        if distance < _CLOSE:
+            return projected(ahead)
+        nearest, waited = (distance, 0) if distance < 0.99 * nearest else (nearest, waited + 1)
+        if waited > _STALLED:
+            break
+        # Posteriors sum to one, so a whole step in units of the domains' sizes never overshoots.
+        following = ahead + missing / units
+        # Accelerated steps, starting anew when they lead away from the targets.
+        momentum = momentum + 1 if missing @ (following - slopes) > 0 else 0
+        ahead = following + momentum / (momentum + 3) * (following - slopes)
+        slopes = following
+        found = totals(ahead)
+    raise ValueError(f"no rates found that meet the weights: totals {found.round().tolist()}, targets {targets.round().tolist()}")
 
 
 def document_rates(

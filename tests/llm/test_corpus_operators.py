@@ -222,3 +222,20 @@ def test_fingerprints_tell_edits_from_other_texts():
     assert likeness(fingerprint(a), fingerprint(half)) > 0.3 > likeness(fingerprint(a), fingerprint(b))
     assert fingerprint(None) == fingerprint("") and likeness(fingerprint(""), fingerprint(a)) == 0
     assert len(fingerprint("x" * 100_000)) < 300
+
+
+def test_words_can_overrule_a_recorded_domain(spark):
+    # Sea and hill texts share half of their words. One hill text is recorded as sea, and some have no record.
+    words = {"sea": ["wave", "boat", "harbour", "tide"], "hill": ["slope", "goat", "meadow", "path"]}
+    draw = random.Random(9)
+
+    def text(domain):
+        return " ".join(draw.choices([*words[domain], "day", "wind", "light", "stone"], k=30))
+
+    rows = [(i, text(d), d) for i, d in enumerate(["sea", "hill", "hill"] * 100)]
+    rows += [(900, text("hill"), "sea"), (901, text("sea"), None), (902, text("hill"), None)]
+    docs = frame(spark, rows)
+    rates = document_rates(docs, {"sea": 1.0, "hill": 1.0})
+    found = rates.groupBy("domain").agg(F.count("key").alias("n"), F.sum(F.col("rate") * F.col("tokens")).alias("t")).collect()
+    assert {r.domain: r.n for r in found} == {"sea": 101, "hill": 202}
+    assert all(r.t == pytest.approx(303 * 15, rel=0.03) for r in found)
