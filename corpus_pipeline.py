@@ -33,8 +33,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     unnamed = F.col("doc_id").isNull()
     row = F.struct(unnamed.alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("__row", row)
-    groups = near_duplicate_groups(keyed, "__row")
+    groups = near_duplicate_groups(docs.withColumn("__row", row), "__row")
+    # Of the very type that the groups have, the join leaves copies side by side, and texts are shuffled once.
+    keyed = docs.withColumn("__row", row.cast(groups.schema["__row"].dataType))
     kept = groups.where("__row = component_id").select("__row").distinct()
     return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 

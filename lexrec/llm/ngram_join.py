@@ -17,9 +17,10 @@ fragments, so that a document becomes a row of segments (vertical partitioning).
 Documents with equal sets are one node. In each block of candidates all members
 are first compared with the most central one only. What is linked then counts as
 one group, and only pairs from different groups are compared after that, so that
-thousands of near copies do not give all their pairs. A 256-bit parity sketch,
-whose differing bits never outnumber the differing n-grams, drops most
-dissimilar pairs before their sets are read.
+thousands of near copies do not give all their pairs. The differing bits of two
+parity sketches never outnumber the differing n-grams. Sketches of 256 bits drop
+dissimilar pairs of short texts within a block; sketches that grow with the text
+drop nearly all others before any set is read.
 """
 
 from __future__ import annotations
@@ -89,23 +90,34 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
+    """For each value of the lower bits of an n-gram, whether an odd number has it."""
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _sketch(grams: np.ndarray) -> bytes:
+    """The parity of a set in one to two bits for each n-gram, 256 at least."""
+    return _parity(grams, 1 << max(8, len(grams).bit_length())).tobytes()
+
+
 def _digest(grams: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(grams.tobytes())
 
 
 def _summaries(size: int):
-    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("parity", pa.list_(pa.int64()))])
+    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("parity", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, parities = [], [], []
+            digests, sizes, parities, sketches = [], [], [], []
             for raw in batch.column(1).to_pylist():
                 grams = np.unique(gram_hashes(raw, size))
                 digests.append(_digest(grams))
                 sizes.append(len(grams))
-                odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            columns = [pa.array(v, t) for v, t in zip((digests, sizes, parities), schema.types)]
+                parities.append(_parity(grams, 256).view(np.int64))
+                sketches.append(_sketch(grams))
+            columns = [pa.array(v, t) for v, t in zip((digests, sizes, parities, sketches), schema.types)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *schema.names])
 
     return run
@@ -169,6 +181,27 @@ def _may_link(l: str, r: str, percent: int) -> Column:
     )
 
 
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
+def _alike_in_sketch(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b, na, nb``) whose long sketches do not prove them less similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            na, nb, left, right = (batch.column(i).to_pylist() for i in range(2, 6))
+            near = [_differing_bits(x, y) <= _largest_difference(m, n, percent) for m, n, x, y in zip(na, nb, left, right)]
+            yield batch.select(range(4)).filter(pa.array(near, pa.bool_()))
+
+    left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("right"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "left", "right")
+    return joined.mapInArrow(run, "a long, b long, na long, nb long")
+
+
 def _segments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """The n-grams of all nodes in ``pairs``, one row for each part of the order: ``node, part, grams``.
 
@@ -218,7 +251,7 @@ def near_duplicate_groups(
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("raw"))
     summaries = stored(
-        texts.mapInArrow(_summaries(size), f"id {id_type}, digest binary, n long, parity array<long>").withColumn("node", F.monotonically_increasing_id()),
+        texts.mapInArrow(_summaries(size), f"id {id_type}, digest binary, n long, parity array<long>, sketch binary").withColumn("node", F.monotonically_increasing_id()),
         "ngram-summaries",
     )
 
@@ -256,7 +289,7 @@ def near_duplicate_groups(
         .where(_may_link("l", "r", percent))
         .select(F.col("node").alias("a"), F.col("hub").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb"))
     )
-    to_hub = stored(to_hub, "ngram-pairs")
+    to_hub = stored(_alike_in_sketch(to_hub, summaries, percent), "ngram-pairs")
     links = stored(_links(to_hub, _segments_of(to_hub, nodes, texts, size), percent), "ngram-links")
     groups = connected_components(links)
 
@@ -282,8 +315,8 @@ def near_duplicate_groups(
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb"))
         .distinct()
     )
-    rest = stored(rest, "ngram-open-pairs")
-    more = _links(rest, _segments_of(rest, nodes, texts, size), percent)
+    rest = stored(_alike_in_sketch(rest, summaries, percent), "ngram-open-pairs")
+    more = stored(_links(rest, _segments_of(rest, nodes, texts, size), percent), "ngram-more-links")
     groups = connected_components(links.union(more))
 
     named = nodes.select("node", "digest", "id").join(groups, "node", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,12 @@ from lexrec.llm.chat import digest_conversations, format_turns, parse, render_tu
 from lexrec.llm.components import connected_components
 from lexrec.llm.decontaminate import leaked_items
 from lexrec.llm.fingerprints import fingerprint, likeness
+from lexrec.llm.grams import gram_hashes, stored
 from lexrec.llm.html_text import main_text
 from lexrec.llm.language import fit, language_of
 from lexrec.llm.line_dedup import dedupe_lines
 from lexrec.llm.mixing import document_rates, mix
-from lexrec.llm.ngram_join import near_duplicate_groups
+from lexrec.llm.ngram_join import _differing_bits, _largest_difference, _sketch, near_duplicate_groups
 from lexrec.llm.secrets import NoveltyMeter, find_secrets
 from lexrec.llm.sharding import assign_shards, shard_places
 
@@ -71,6 +73,21 @@ def test_near_copies_of_odd_rows(spark):
     assert near_duplicate_groups(frame(spark, []).limit(0)).count() == 0
 
 
+def test_sketches_tell_long_texts_apart():
+    words = prose(1, 3000)
+    sets = [np.unique(gram_hashes(" ".join(w).encode(), 5)) for w in (words, prose(2, 2500), [*words[:2500], *prose(3, 20)])]
+    first, other, part = map(_sketch, sets)
+    assert _differing_bits(first, other) > _largest_difference(len(sets[0]), len(sets[1]), 80)
+    assert 0 < _differing_bits(first, part) <= len(np.setxor1d(sets[0], sets[2]))
+
+
+def test_stored_tables_keep_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllBlocks().size()
+    assert stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    assert disk.getAllBlocks().size() <= before + 2  # those of the count
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links).collect()
