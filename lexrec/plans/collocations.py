@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexrec.functions.text import word_tokens
+from lexrec.functions.text import WORD_SEPARATOR
 from lexrec.operators.panes import number_rows
 from lexrec.plans.word_jobs import _SPLIT
 from lexrec.session import work_dir
@@ -20,12 +20,18 @@ def following_words(lines: DataFrame) -> DataFrame:
     Only the ends of lines are brought in order for that, with the lines of a large file
     spread over many tasks.
     """
-    tokens = F.transform(word_tokens("text"), F.lower)
-    worded = lines.select("file_name", "line_no", "line_id", tokens.alias("words")).where(F.size("words") > 0)
+    # What is left between the separators is ASCII, and lower-cased in one go.
+    plain = F.trim(F.lower(F.regexp_replace("text", WORD_SEPARATOR, " ")))
+    worded = lines.where(F.col("text").rlike("[A-Za-z0-9_]")).withColumn("plain", plain)
     count = F.size("words")
     pairs = F.arrays_zip(F.slice("words", F.lit(1), count - 1).alias("pk"), F.slice("words", F.lit(2), count - 1).alias("next_word"))
-    within = worded.select(F.explode(pairs).alias("pair")).select("pair.pk", "pair.next_word")
-    ends = worded.select("file_name", "line_no", "line_id", F.element_at("words", 1).alias("first"), F.element_at("words", -1).alias("last"))
+    within = worded.select(F.split("plain", " ").alias("words")).select(F.explode(pairs).alias("pair")).select("pair.pk", "pair.next_word")
+    first, last = F.substring_index("plain", " ", 1), F.substring_index("plain", " ", -1)
+    ends = worded.select("file_name", "line_no", "line_id", first.alias("first"), last.alias("last"))
+    # Sorting reads its input twice, so the few words are stored and not taken from the texts again.
+    out = work_dir(lines.sparkSession, "line_ends")
+    write_table(ends, out)
+    ends = lines.sparkSession.read.schema(ends.schema).parquet(out)
     numbered = number_rows(ends, ["line_no", "line_id"], ["file_name"])
     after = numbered.select(F.col("file_name").alias("file"), (F.col("rank") - 1).alias("before"), F.col("first").alias("next_word"))
     across = numbered.join(after, F.col("file_name").eqNullSafe(F.col("file")) & (F.col("rank") == F.col("before")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexrec.operators import dictionary
 from lexrec.operators.sketches import approx_top
 from lexrec.operators.words import count_words, tokenize, top_k, words
+from lexrec.plans.collocations import following_words
 from lexrec.plans.word_jobs import LOWER_PLAIN, SHIFTED_INNER, SHIPPED_JOBS, UPPER_OUTER, rank_words, rank_words_multi
 from lexrec.plans.word_store import WordCountStore
 
@@ -128,3 +129,17 @@ def test_few_words_are_looked_up_in_few_buckets(spark):
     assert store.read().count() == 2000 and few.count() < 200
     store.compact()
     assert store.read().agg({"hits": "sum"}).first()[0] == 2003
+
+
+def test_pairs_of_words_read_each_text_twice_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def text_of(line_no):
+        read.add(1)
+        return f"\u212aelvin word{line_no}, End"
+
+    text = F.udf(text_of, "string").asNondeterministic()
+    numbers = spark.range(400, numPartitions=4).select(F.col("id").alias("line_id"), F.lit("a.txt").alias("file_name"), F.col("id").alias("line_no"))
+    found = {tuple(r) for r in following_words(numbers.withColumn("text", text("line_no"))).collect()}
+    assert read.value <= 800
+    assert {("elvin", "word7"), ("word7", "end"), ("end", "elvin")} <= found and len(found) == 801
