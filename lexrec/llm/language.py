@@ -101,7 +101,21 @@ class LanguageModel:
         return bool(logs / (counts.sum() + _BENEFIT) < self.limits[language])
 
 
-def train(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 12) -> LanguageModel:
+class PackedCounts:
+    """Rows of subword counts, of which only those asked for are spread over all buckets."""
+
+    def __init__(self, rows: list[tuple[bytes, bytes]]):
+        self.rows = rows
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        counts = np.zeros((len(wanted), _BUCKETS), np.uint16)
+        for found, row in zip(counts, wanted):
+            buckets, times = self.rows[row]
+            found[np.frombuffer(buckets, np.uint16)] = np.frombuffer(times, np.uint16)
+        return counts
+
+
+def train(counts: np.ndarray | PackedCounts, labels: np.ndarray, languages: list[str], epochs: int = 12) -> LanguageModel:
     """Stochastic gradient descent on rows of subword counts; a fifth of the rows calibrates."""
     random = np.random.default_rng(11)
     order = random.permutation(len(labels))
@@ -129,13 +143,15 @@ def train(counts: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
             embeddings[touched] -= rate * (inputs[:, touched].T @ (error @ weights.T))
             weights -= rate * hidden.T @ error / len(rows)
             step += 1
-    embeddings[~counts[used].any(axis=0)] = 0
-    totals = np.stack([counts[used[labels[used] == k]].sum(axis=0, dtype=np.float64) + 0.5 for k in range(len(languages))], axis=1)
+    totals = np.full((_BUCKETS, len(languages)), 0.5)
+    for row in used:
+        totals[:, labels[row]] += counts[[row]][0]
+    embeddings[(totals == 0.5).all(axis=1)] = 0
     model = LanguageModel(languages, embeddings @ weights, np.log(totals / totals.sum(axis=0)).astype(np.float32))
     if not len(held):
         return model
-    known = [means(np.array([r]))[0] for r in held]
-    return _calibrated(model, np.stack([m @ model.scores for m in known]), np.stack([m @ model.familiarity for m in known]), labels[held])
+    known = [(m @ model.scores, m @ model.familiarity) for row in held for m in means(np.array([row]))]
+    return _calibrated(model, *map(np.stack, zip(*known)), labels[held])
 
 
 def _calibrated(model: LanguageModel, means: np.ndarray, familiar: np.ndarray, labels: np.ndarray) -> LanguageModel:
@@ -182,9 +198,7 @@ def fit(
     rows = labelled.where(drawn).select(lang_col, sparse(text_col).alias("counts")).limit(2 * max_rows).collect()
     rows = [r for r in rows if r.counts.buckets]
     languages = sorted({r[0] for r in rows})
-    counts = np.zeros((len(rows), _BUCKETS), np.uint16)
-    for i, r in enumerate(rows):
-        counts[i, np.frombuffer(r.counts.buckets, np.uint16)] = np.frombuffer(r.counts.times, np.uint16)
+    counts = PackedCounts([(bytes(r.counts.buckets), bytes(r.counts.times)) for r in rows])
     return train(counts, np.array([languages.index(r[0]) for r in rows]), languages)
 
 

@@ -19,8 +19,9 @@ are first compared with the most central one only. What is linked then counts as
 one group, and only pairs from different groups are compared after that, so that
 thousands of near copies do not give all their pairs. The differing bits of two
 parity sketches never outnumber the differing n-grams. Sketches of 256 bits drop
-dissimilar pairs of short texts within a block; sketches that grow with the text
-drop nearly all others before any set is read.
+unrelated pairs within a block; sketches that grow with the text drop nearly all
+others, such as variants of one text that are just too different, before such pairs
+are listed and before any set is read.
 """
 
 from __future__ import annotations
@@ -96,9 +97,9 @@ def _parity(grams: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8))
 
 
-def _sketch(grams: np.ndarray) -> bytes:
+def _sketch(grams: np.ndarray) -> np.ndarray:
     """The parity of a set in one to two bits for each n-gram, 256 at least."""
-    return _parity(grams, 1 << max(8, len(grams).bit_length())).tobytes()
+    return _parity(grams, 1 << max(8, len(grams).bit_length())).view(np.int64)
 
 
 def _digest(grams: np.ndarray) -> bytes:
@@ -106,7 +107,7 @@ def _digest(grams: np.ndarray) -> bytes:
 
 
 def _summaries(size: int):
-    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("parity", pa.list_(pa.int64())), ("sketch", pa.binary())])
+    schema = pa.schema([("digest", pa.binary()), ("n", pa.int64()), ("parity", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,10 +182,28 @@ def _may_link(l: str, r: str, percent: int) -> Column:
     )
 
 
-def _differing_bits(a: bytes, b: bytes) -> int:
+def _may_link_in_sketch(l: str, r: str, percent: int) -> Column:
+    """True unless the long sketches prove that the two sets are less similar."""
+    a, b = F.col(f"{l}.sketch"), F.col(f"{r}.sketch")
+    short, long = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+
+    def differing(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def folded(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, short), F.slice(sketch, short + 1, short), differing)
+        return F.when(F.size(sketch) > short, halves).otherwise(sketch)
+
+    bits = F.aggregate(F.zip_with(folded(a), folded(b), differing), F.lit(0), lambda total, x: total + F.bit_count(x))
+    # Sketches of very different lengths, which only a low similarity allows, are left to the next step.
+    return (long > 2 * short) | (bits * (100 + percent) <= (F.col(f"{l}.n") + F.col(f"{r}.n")) * (100 - percent))
+
+
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> int:
     """Bits in which two sketches differ, the longer one folded to the length of the other."""
-    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+    short, long = sorted((a, b), key=len)
+    differing = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short
+    return int(np.bitwise_count(differing.view(np.uint64)).sum())  # of a negative number, numpy counts another's bits
 
 
 def _alike_in_sketch(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -192,7 +211,8 @@ def _alike_in_sketch(pairs: DataFrame, sketches: DataFrame, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            na, nb, left, right = (batch.column(i).to_pylist() for i in range(2, 6))
+            na, nb = (batch.column(i).to_pylist() for i in (2, 3))
+            left, right = (map(np.array, batch.column(i).to_pylist()) for i in (4, 5))
             near = [_differing_bits(x, y) <= _largest_difference(m, n, percent) for m, n, x, y in zip(na, nb, left, right)]
             yield batch.select(range(4)).filter(pa.array(near, pa.bool_()))
 
@@ -251,7 +271,7 @@ def near_duplicate_groups(
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("raw"))
     summaries = stored(
-        texts.mapInArrow(_summaries(size), f"id {id_type}, digest binary, n long, parity array<long>, sketch binary").withColumn("node", F.monotonically_increasing_id()),
+        texts.mapInArrow(_summaries(size), f"id {id_type}, digest binary, n long, parity array<long>, sketch array<long>").withColumn("node", F.monotonically_increasing_id()),
         "ngram-summaries",
     )
 
@@ -301,7 +321,7 @@ def near_duplicate_groups(
         .withColumn("most", F.max("component").over(block))
         .where("least < most")
         .select("key", "node", "component")
-        .join(sketches, "node"),
+        .join(summaries.select("node", "n", "parity", "sketch"), "node"),
         "ngram-open-blocks",
     )
     rest = (
@@ -310,7 +330,8 @@ def near_duplicate_groups(
             open_blocks.alias("r"),
             (F.col("l.key") == F.col("r.key"))
             & (F.col("l.component") < F.col("r.component"))
-            & _may_link("l", "r", percent),
+            & _may_link("l", "r", percent)
+            & _may_link_in_sketch("l", "r", percent),
         )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.n").alias("na"), F.col("r.n").alias("nb"))
         .distinct()

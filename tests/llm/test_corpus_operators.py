@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexrec.llm import ngram_join
 from lexrec.llm.chat import digest_conversations, format_turns, parse, render_turn
 from lexrec.llm.components import connected_components
 from lexrec.llm.decontaminate import leaked_items
@@ -81,6 +83,42 @@ def test_sketches_tell_long_texts_apart():
     assert 0 < _differing_bits(first, part) <= len(np.setxor1d(sets[0], sets[2]))
 
 
+def test_long_sketches_in_columns_match_those_in_tasks(spark):
+    words = prose(1, 600)
+    texts = [words[:n] + prose(n, new) for n in (480, 500, 530, 600) for new in (0, 20, 60, 120)]
+    sets = [np.unique(gram_hashes(" ".join(t).encode(), 5)) for t in texts]
+    rows = spark.createDataFrame([(i, len(s), _sketch(s).tolist()) for i, s in enumerate(sets)], "i int, n long, sketch array<long>")
+    near = rows.alias("l").crossJoin(rows.alias("r")).where(ngram_join._may_link_in_sketch("l", "r", 80)).select("l.i", "r.i").collect()
+    pairs = [(a, b) for a in range(len(sets)) for b in range(len(sets))]
+    expected = {(a, b) for a, b in pairs if _differing_bits(_sketch(sets[a]), _sketch(sets[b])) <= _largest_difference(len(sets[a]), len(sets[b]), 80)}
+    assert {tuple(r) for r in near} == expected and len(sets) < len(expected) < len(pairs)
+
+
+def test_variants_that_are_too_different_are_not_listed_in_pairs(spark, monkeypatch):
+    words, draw, listed = prose(1, 400), random.Random(4), []
+    variants = []
+    for i in range(40):
+        variant = list(words)
+        for at in draw.sample(range(4, 396, 5), 7):
+            variant[at] = f"changed{i}"
+        variants.append((i, " ".join(variant), "s"))
+    alike = ngram_join._alike_in_sketch
+    monkeypatch.setattr(ngram_join, "_alike_in_sketch", lambda pairs, *rest: listed.append(pairs.count()) or alike(pairs, *rest))
+    found = near_duplicate_groups(frame(spark, variants)).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_force_groups({i: t for i, t, _ in variants}, 5, 80)
+    assert listed[1] < 80  # of 780
+
+
+def test_a_language_model_is_fitted_in_little_memory(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('made up text ', id) AS text", "if(id % 2 = 0, 'aa', 'bb') AS lang")
+    tracemalloc.start()
+    try:
+        assert fit(docs).languages == ["aa", "bb"]
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_stored_tables_keep_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = disk.getAllBlocks().size()
