@@ -165,6 +165,20 @@ def test_lines_with_changed_words_and_typing_errors_are_found(spark):
     assert {r.doc_id % 3 for r in found} == {1, 2} and len(found) >= 396
 
 
+def test_lines_that_share_a_phrase_leave_no_row_for_each_key(spark, monkeypatch):
+    shared = " ".join(prose(7, 5))
+    rows = [(i, f"{shared} {' '.join(prose(2000 + i, 6))}", "s") for i in range(200)]
+    tables = []
+
+    def noted(df, name):
+        tables.append(stored(df, name))
+        return tables[-1]
+
+    monkeypatch.setattr("lexrec.llm.line_dedup.stored", noted)
+    assert dedupe_lines(frame(spark, rows)).where("lines_removed > 0").count() == 0
+    assert max(table.count() for table in tables if "number" in table.columns) <= len(rows)
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     draw = random.Random(4)
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
