@@ -29,11 +29,14 @@ from lexrec.functions.text import (
 )
 from lexrec.operators import dictionary
 from lexrec.operators.words import count_words, tokenize, top_k, top_k_per_group, words
-from lexrec.session import work_dir
+from lexrec.session import shuffled_in, work_dir
 from lexrec.sinks.labelled import read_labelled, write_labelled, write_table
 from lexrec.sources.files import read_lexicon_text, read_text_lines
 from lexrec.sources.tables import read_table
 
+#: Bytes of text whose words are counted per file by one task after the shuffle.
+TEXT_PER_TASK = 16 << 20
+
 
 @dataclass(frozen=True)
 class WordJob:
@@ -233,10 +236,24 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(words(read_table(spark, folder, "text_lines")))
 
 
+def _written_per_file(result: DataFrame, lines: DataFrame, name: str) -> DataFrame:
+    """``result``, made of the words of each file, written as a table and read back.
+
+    Nearly every file has its own words, so there are as many counts as the text is long;
+    they are shuffled into partitions that hold a fixed amount of text each.
+    """
+    spark = result.sparkSession
+    size = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    out = work_dir(spark, name)
+    with shuffled_in(spark, size // TEXT_PER_TASK + 1, "16m"):
+        write_table(result, out)
+    return spark.read.schema(result.schema).parquet(out)
+
+
 def word_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every token per file: ``file_name, pk, hits``."""
     lines = read_table(spark, folder, "text_lines")
-    return count_words(words(lines, keep=("file_name",)), by=("file_name",))
+    return _written_per_file(count_words(words(lines, keep=("file_name",)), by=("file_name",)), lines, "word_counts_per_file")
 
 
 def top_k_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,9 +270,8 @@ def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's 10 most common upper-cased words: ``file_name, rank, pk, hits``."""
     lines = read_table(spark, folder, "text_lines")
     counts = count_words(words(lines, steps=(upper_words,), keep=("file_name",)), by=("file_name",))
-    return top_k_per_group(counts, ("file_name",), 10).select(
-        "file_name", F.col("rank").cast("int").alias("rank"), "pk", "hits"
-    )
+    top = top_k_per_group(counts, ("file_name",), 10).select("file_name", F.col("rank").cast("int").alias("rank"), "pk", "hits")
+    return _written_per_file(top, lines, "top_words_per_file")
 
 
 def distinctive_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +283,7 @@ def distinctive_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "text_lines")
     counted = count_words(words(lines, steps=(lower_words,), keep=("file_name",)), by=("file_name",))
     # Counted once, then read for the totals per word, per file and of the corpus.
-    out = f"{work_dir(spark, 'distinctive_words')}/counts"
-    write_table(counted, out)
-    counts = spark.read.parquet(out)
+    counts = _written_per_file(counted, lines, "words_per_file")
     per_word = counts.groupBy("pk").agg(F.sum("hits").alias("of_word"))
     per_file = counts.groupBy(F.col("file_name").alias("file")).agg(F.sum("hits").alias("of_file"))
     whole = counts.agg(F.sum("hits")).scalar()
@@ -281,7 +295,7 @@ def distinctive_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     scored = joined.where(a * d > b * c).withColumn("keyness", 2 * (a * F.log(a / (c * share)) + elsewhere))
     best = Window.partitionBy("file_name").orderBy(F.round("keyness", 6).desc(), "pk")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where("rank <= 10")
-    return ranked.select("file_name", "rank", "pk", "hits", "keyness")
+    return _written_per_file(ranked.select("file_name", "rank", "pk", "hits", "keyness"), lines, "distinctive_words_per_file")
 
 
 def load_dictionary(spark: SparkSession, folder: str) -> DataFrame:

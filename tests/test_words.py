@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lexrec.operators import dictionary
 from lexrec.operators.sketches import approx_top
 from lexrec.operators.words import count_words, tokenize, top_k, words
+from lexrec.plans import word_jobs
 from lexrec.plans.collocations import following_words
 from lexrec.plans.word_jobs import LOWER_PLAIN, SHIFTED_INNER, SHIPPED_JOBS, UPPER_OUTER, rank_words, rank_words_multi
 from lexrec.plans.word_store import WordCountStore
+from lexrec.sinks.labelled import write_table
 
 CORPUS = [
     "Dear heart, I am ill; all is pain!",
@@ -143,3 +145,21 @@ def test_pairs_of_words_read_each_text_twice_at_most(spark):
     found = {tuple(r) for r in following_words(numbers.withColumn("text", text("line_no"))).collect()}
     assert read.value <= 800
     assert {("elvin", "word7"), ("word7", "end"), ("end", "elvin")} <= found and len(found) == 801
+
+
+@pytest.mark.parametrize("query", ["word_counts_per_file", "top_words_per_file", "distinctive_words_per_file"])
+def test_more_text_is_counted_per_file_in_more_tasks(spark, tmp_path, monkeypatch, query):
+    rows = [(i, f"file{i % 3}", i, text) for i, text in enumerate(CORPUS)]
+    spark.createDataFrame(rows, "line_id long, file_name string, line_no long, text string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    setting, partitions = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+
+    def noted(df, path):
+        partitions.append(int(spark.conf.get(setting)))
+        write_table(df, path)
+
+    monkeypatch.setattr(word_jobs, "write_table", noted)
+    monkeypatch.setattr(word_jobs, "TEXT_PER_TASK", 5, raising=False)
+    assert getattr(word_jobs, query)(spark, str(tmp_path)).count() > 0
+    size = sum(len(text.encode()) for text in CORPUS)
+    assert partitions and set(partitions) == {size // 5 + 1} and spark.conf.get(setting) == before
