@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexrec.llm import ngram_join
+from lexrec.llm import line_dedup, ngram_join
 from lexrec.llm.chat import digest_conversations, format_turns, parse, render_turn
 from lexrec.llm.components import connected_components
 from lexrec.llm.decontaminate import leaked_items
@@ -179,6 +179,23 @@ def test_lines_that_share_a_phrase_leave_no_row_for_each_key(spark, monkeypatch)
     assert max(table.count() for table in tables if "number" in table.columns) <= len(rows)
 
 
+def test_texts_of_unlike_lines_are_compared_once(spark, monkeypatch):
+    shared = " ".join(prose(8, 10))
+    rows = [(i, f"{shared} {' '.join(prose(3000 + i, 7))}", "s") for i in range(30)]
+    compared = []
+
+    def noted(pairs, *others):
+        compared.extend(tuple(pair) for pair in pairs.select("a", "b").collect())
+        return similar(pairs, *others)
+
+    similar = line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", noted)
+    # With few keys the sketches are short and rule nothing out.
+    monkeypatch.setattr(line_dedup, "_PAIRS", 4)
+    assert dedupe_lines(frame(spark, rows)).where("lines_removed > 0").count() == 0
+    assert len(compared) > 12 and len(compared) == len(set(compared))
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     draw = random.Random(4)
     alphabets = {"aa": "abcde", "bb": "vwxyz"}
